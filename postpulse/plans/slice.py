@@ -1,0 +1,42 @@
+"""Label shares per topic and day over the last week, from posts.
+
+The path a post takes: tag it with tracked topics, keep the first post per
+trimmed text (lowest topic_order, then id), clean it with the ingest cleaner
+using the tracked hashtags as terms, keep recent unpublished posts, label it
+with the word labeller, and count labels per topic and day.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from postpulse.functions.labels import share_pct, word_label
+from postpulse.functions.text import clean_standard, strip_edges
+from postpulse.functions.timefmt import cutoff_exact, ts_lit
+from postpulse.operators.ingest import tag_terms, tag_topics
+
+
+def topic_day_label_shares(posts: DataFrame, tags: DataFrame, now: dt.datetime,
+                           days: int = 7) -> DataFrame:
+    """``posts`` has id, text, created_at and moved_to_product; ``tags`` is a
+    topic list (topic, topic_order, hashtag, active)."""
+    tagged = tag_topics(posts.select(F.col("id").cast("string").alias("file_name"), "text"), tags)
+    meta = posts.select(F.col("id").cast("string").alias("file_name"), "id", "created_at",
+                        "moved_to_product")
+    first = (tagged.join(meta, "file_name")
+             .groupBy(strip_edges("text").alias("_t"))
+             .agg(F.min(F.struct("topic_order", "id", "topic", "text", "created_at",
+                                 "moved_to_product")).alias("w"))
+             .select("w.*"))
+    cleaned = (first.withColumn("content", clean_standard("text", tag_terms(tags)))
+               .where(F.col("content").isNotNull()))
+    recent = cleaned.where(~F.col("moved_to_product")
+                           & (F.col("created_at") >= ts_lit(cutoff_exact(now, days))))
+    counts = (recent.groupBy("topic", F.to_date("created_at").alias("day"),
+                             word_label("content").alias("label"))
+              .agg(F.count(F.lit(1)).alias("posts")))
+    total = F.sum("posts").over(Window.partitionBy("topic", "day"))
+    return counts.withColumn("pct", share_pct(F.col("posts"), total))
