@@ -79,8 +79,8 @@ def scan_dataset(spark: SparkSession, path: str, split: str | None = None,
 CSV_OPTIONS = {
     "header": "true", "multiLine": "true", "escape": '"', "quote": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    # Keep empty strings distinct from nulls on both write and read.
-    "emptyValue": '""', "nullValue": "\u0000null\u0000",
+    # Nulls are written as \N, so a quoted empty field reads back as "".
+    "nullValue": "\\N",
 }
 
 
