@@ -26,7 +26,7 @@ from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
 
 TOKEN_PATTERN = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
-LR_FEATURES = 1 << 18
+LR_FEATURES = 1 << 16
 WARM_FEATURES = 1 << 14
 NUM_CLASSES = 3
 
@@ -49,7 +49,7 @@ def _features(text_col: str, num_features: int, idf: bool, binary: bool = False)
 
 
 def train_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label",
-                     max_iter: int = 100, reg_param: float = 0.001,
+                     max_iter: int = 30, reg_param: float = 0.001,
                      num_features: int = LR_FEATURES) -> TrainResult:
     """Fit hashed TF-IDF features and a multinomial logistic regression by
     minimising cross-entropy; returns the model and its loss history."""

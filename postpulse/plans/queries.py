@@ -29,7 +29,7 @@ from postpulse.operators.models import tokenize_fixed as encode_fixed
 from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
-from postpulse.session import scratch_dir
+from postpulse.session import scratch_dir, spread
 from postpulse.sources.tables import read_table
 
 NOW = dt.datetime(2024, 4, 1, 0, 0, 0)
@@ -40,6 +40,12 @@ def _t(spark: SparkSession, root: str, name: str, columns: list[str] | None = No
     return read_table(spark, root, name, columns)
 
 
+def _text(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A table for CPU-heavy text work, spread over the cores when it has
+    fewer input splits than cores (a no-op for large inputs)."""
+    return spread(read_table(spark, root, name, columns))
+
+
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
     return M.scored_pairs(_t(spark, root, "eval_scores", ["score_id", "model_version", "example_id", "logits"]),
                           _t(spark, root, "training_examples", ["example_id", "sentiment"]))
@@ -50,7 +56,7 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
 def clean_standard(spark: SparkSession, root: str) -> DataFrame:
     """Raw texts with the ingest cleaner applied (tracked hashtags as terms)."""
     terms = I.tag_terms(_t(spark, root, "topic_tags"))
-    raw = _t(spark, root, "raw_posts", ["text"])
+    raw = _text(spark, root, "raw_posts", ["text"])
     return (raw.select("text", T.clean_standard("text", terms).alias("clean"))
             .where(F.col("clean").isNotNull()))
 
@@ -58,14 +64,14 @@ def clean_standard(spark: SparkSession, root: str) -> DataFrame:
 def clean_light(spark: SparkSession, root: str) -> DataFrame:
     """Raw texts with the light cleaner applied (topic names as terms)."""
     terms = I.topic_names(_t(spark, root, "topic_tags"))
-    raw = _t(spark, root, "raw_posts", ["text"])
+    raw = _text(spark, root, "raw_posts", ["text"])
     return (raw.select("text", T.clean_light("text", terms).alias("clean"))
             .where(F.col("clean").isNotNull()))
 
 
 def clean_strict(spark: SparkSession, root: str) -> DataFrame:
     """Corpus tweets with the strict training cleaner applied."""
-    corpus = _t(spark, root, "labelled_corpus", ["row_id", "tweet"])
+    corpus = _text(spark, root, "labelled_corpus", ["row_id", "tweet"])
     return corpus.select("row_id", T.clean_strict("tweet").alias("clean"))
 
 
@@ -79,31 +85,31 @@ def remove_stopwords(spark: SparkSession, root: str,
 
 def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
     """Typed raw records with a load error; errored records go to a quarantine."""
-    parsed = I.parse_raw_posts(_t(spark, root, "raw_posts"))
+    parsed = I.parse_raw_posts(_text(spark, root, "raw_posts"))
     quarantine = scratch_dir(spark, "quarantine")
     parsed.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine)
     return parsed
 
 
 def tag_topics(spark: SparkSession, root: str) -> DataFrame:
-    return I.tag_topics(_t(spark, root, "raw_posts", ["file_name", "text"]), _t(spark, root, "topic_tags"))
+    return I.tag_topics(_text(spark, root, "raw_posts", ["file_name", "text"]), _t(spark, root, "topic_tags"))
 
 
 def dedup_first_seen(spark: SparkSession, root: str, per_file: bool = True) -> DataFrame:
-    return I.dedup_first_seen(_t(spark, root, "raw_posts"), _t(spark, root, "topic_tags"), per_file)
+    return I.dedup_first_seen(_text(spark, root, "raw_posts"), _t(spark, root, "topic_tags"), per_file)
 
 
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
-    return I.topic_counts(_t(spark, root, "raw_posts", ["file_name", "text", "topic"]))
+    return I.topic_counts(_text(spark, root, "raw_posts", ["file_name", "text", "topic"]))
 
 
 def search_posts(spark: SparkSession, root: str, term: str = "#harborfest",
                  since: str | None = None, until: str | None = None) -> DataFrame:
-    return I.search_posts(_t(spark, root, "raw_posts"), term, since, until)
+    return I.search_posts(_text(spark, root, "raw_posts"), term, since, until)
 
 
 def latest_per_hashtag(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return I.latest_per_hashtag(_t(spark, root, "raw_posts", ["text", "date_created"]),
+    return I.latest_per_hashtag(_text(spark, root, "raw_posts", ["text", "date_created"]),
                                 _t(spark, root, "topic_tags"), n)
 
 
@@ -124,7 +130,7 @@ def ingest_posts(spark: SparkSession, root: str, now: dt.datetime = NOW) -> Data
     base = scratch_dir(spark, "ingest")
     store = PI.StagingStore(f"{base}/staging", f"{base}/quarantine", f"{base}/loaded_files")
     existing = _t(spark, root, "staging_posts", ["tweet_id"])
-    return PI.ingest_posts(spark, _t(spark, root, "raw_posts"), _t(spark, root, "topic_tags"),
+    return PI.ingest_posts(spark, _text(spark, root, "raw_posts"), _t(spark, root, "topic_tags"),
                            store, now, existing)
 
 
@@ -286,7 +292,7 @@ def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_csv_corpus(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     out_dir = scratch_dir(spark, "csv-corpus")
-    return PD.prepare_csv_corpus(_t(spark, root, "labelled_corpus"), seed, out_dir=out_dir)
+    return PD.prepare_csv_corpus(_text(spark, root, "labelled_corpus"), seed, out_dir=out_dir)
 
 
 def build_dataset(spark: SparkSession, root: str, now: dt.datetime = NOW, seed: int = SEED) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     rewrites the same table.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: a reliable checkpoint otherwise computes the plan twice
+    # (once for the action, once to write the checkpoint files).
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
