@@ -174,3 +174,14 @@ def contains_token(c: Column | str, term: str) -> Column:
     quoted = "\\Q" + term.lower().replace("\\E", "\\E\\\\E\\Q") + "\\E"
     pattern = rf"(?<!{WORD}){quoted}(?!{WORD})"
     return F.lower(_col(c)).rlike(pattern)
+
+
+def present(c: Column) -> Column:
+    """A generator column that yields ``c`` once when it is not null and
+    nothing otherwise.
+
+    Selecting ``present(clean)`` drops empty results while computing the
+    cleaner once: a plain filter on the cleaned column would be pushed below
+    the projection and evaluate the whole regular-expression chain twice.
+    """
+    return F.explode(F.filter(F.array(c), lambda x: x.isNotNull()))

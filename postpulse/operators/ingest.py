@@ -141,7 +141,8 @@ def latest_per_hashtag(raw: DataFrame, tags: DataFrame, n: int = 20) -> DataFram
     return ranked.select("hashtag", F.col("rank").cast("int").alias("rank"), "text", "created_at")
 
 
-def assign_ids(rows: DataFrame, start_after: int, id_col: str = "tweet_id") -> DataFrame:
+def assign_ids(rows: DataFrame, start_after: int, id_col: str = "tweet_id",
+               checkpoint: bool = True) -> DataFrame:
     """Give every row a distinct id, exactly ``start_after + 1`` to
     ``start_after + n``.
 
@@ -149,8 +150,12 @@ def assign_ids(rows: DataFrame, start_after: int, id_col: str = "tweet_id") -> D
     in the same place. Each row's position is its partition's offset (a
     running sum over per-partition counts, one row per partition) plus its
     position inside the partition. No global sort or single-task window.
+    Pass ``checkpoint=False`` only when ``rows`` already comes by narrow
+    steps from a checkpoint or a file scan, so its partitions are stable.
     """
-    marked = materialize(rows.withColumn("_mid", F.monotonically_increasing_id()))
+    marked = rows.withColumn("_mid", F.monotonically_increasing_id())
+    if checkpoint:
+        marked = materialize(marked)
     marked = (marked.withColumn("_pid", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

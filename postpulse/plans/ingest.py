@@ -28,6 +28,7 @@ from postpulse.operators.ingest import (
     MAX_TOPIC_LENGTH, assign_ids, dedup_first_seen, max_id, tag_terms,
 )
 from postpulse.schemas import STAGING
+from postpulse.session import materialize
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -60,13 +61,13 @@ def validate_records(kept: DataFrame) -> DataFrame:
     return kept.withColumn("reason", reason)
 
 
-def to_staging_rows(valid: DataFrame, terms: list[str], now: dt.datetime) -> DataFrame:
-    """Cleaned, typed staging rows without ids; empty cleaned text is dropped."""
-    cleaned = valid.select(
-        "file_name", "topic", clean_standard("text", terms).alias("content"),
-        parse_exact_ts("date_scrape").alias("crawl_at"),
-        parse_exact_ts("date_created").alias("created_at"))
-    return cleaned.where(F.col("content").isNotNull())
+def to_staging_rows(staged: DataFrame) -> DataFrame:
+    """Typed staging rows (no ids yet) from validated, cleaned records;
+    records rejected or cleaned to nothing are left out."""
+    return (staged.where(F.col("reason").isNull() & F.col("content").isNotNull())
+            .select("file_name", "topic", "content",
+                    parse_exact_ts("date_scrape").alias("crawl_at"),
+                    parse_exact_ts("date_created").alias("created_at")))
 
 
 def with_defaults(rows: DataFrame, now: dt.datetime) -> DataFrame:
@@ -81,9 +82,13 @@ def prepare_batch(raw: DataFrame, tags: DataFrame, start_after: int,
                   now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(staging rows with ids, rejected records with a reason) for one batch."""
     kept = validate_records(dedup_first_seen(raw, tags, per_file=True))
-    rejected = kept.where(F.col("reason").isNotNull())
-    rows = to_staging_rows(kept.where(F.col("reason").isNull()), tag_terms(tags), now)
-    with_ids = assign_ids(rows, start_after)
+    cleaned = F.when(F.col("reason").isNull(), clean_standard("text", tag_terms(tags)))
+    # Checkpointed once, after cleaning: the quarantine, the per-partition
+    # counts behind the ids and the staging rows all read it, and the ids
+    # need partitions that stay the same on recompute.
+    staged = materialize(kept.withColumn("content", cleaned))
+    rejected = staged.where(F.col("reason").isNotNull()).drop("content")
+    with_ids = assign_ids(to_staging_rows(staged), start_after, checkpoint=False)
     return with_defaults(with_ids, now), rejected
 
 

@@ -57,16 +57,14 @@ def clean_standard(spark: SparkSession, root: str) -> DataFrame:
     """Raw texts with the ingest cleaner applied (tracked hashtags as terms)."""
     terms = I.tag_terms(_t(spark, root, "topic_tags"))
     raw = _text(spark, root, "raw_posts", ["text"])
-    return (raw.select("text", T.clean_standard("text", terms).alias("clean"))
-            .where(F.col("clean").isNotNull()))
+    return raw.select("text", T.present(T.clean_standard("text", terms)).alias("clean"))
 
 
 def clean_light(spark: SparkSession, root: str) -> DataFrame:
     """Raw texts with the light cleaner applied (topic names as terms)."""
     terms = I.topic_names(_t(spark, root, "topic_tags"))
     raw = _text(spark, root, "raw_posts", ["text"])
-    return (raw.select("text", T.clean_light("text", terms).alias("clean"))
-            .where(F.col("clean").isNotNull()))
+    return raw.select("text", T.present(T.clean_light("text", terms)).alias("clean"))
 
 
 def clean_strict(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import share_pct, word_label
-from postpulse.functions.text import clean_standard, strip_edges
+from postpulse.functions.text import clean_standard, present, strip_edges
 from postpulse.functions.timefmt import cutoff_exact, ts_lit
 from postpulse.operators.ingest import tag_terms, tag_topics
 
@@ -31,8 +31,7 @@ def topic_day_label_shares(posts: DataFrame, tags: DataFrame, now: dt.datetime,
              .agg(F.min(F.struct("topic_order", "id", "topic", "text", "created_at",
                                  "moved_to_product")).alias("w"))
              .select("w.*"))
-    cleaned = (first.withColumn("content", clean_standard("text", tag_terms(tags)))
-               .where(F.col("content").isNotNull()))
+    cleaned = first.select("*", present(clean_standard("text", tag_terms(tags))).alias("content"))
     recent = cleaned.where(~F.col("moved_to_product")
                            & (F.col("created_at") >= ts_lit(cutoff_exact(now, days))))
     counts = (recent.groupBy("topic", F.to_date("created_at").alias("day"),

@@ -15,7 +15,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postpulse-test-ck-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-test-ck-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
