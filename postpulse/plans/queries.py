@@ -82,11 +82,13 @@ def remove_stopwords(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- ingest
 
 def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw records with a load error; errored records go to a quarantine."""
+    """Typed raw records with a load error, written in one pass to a folder
+    whose ``status=quarantine`` part holds the records that cannot be loaded."""
     parsed = I.parse_raw_posts(_text(spark, root, "raw_posts"))
-    quarantine = scratch_dir(spark, "quarantine")
-    parsed.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine)
-    return parsed
+    out = scratch_dir(spark, "parsed")
+    status = F.when(F.col("error").isNull(), F.lit("loadable")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).drop("status")
 
 
 def tag_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -341,14 +343,14 @@ def compare_models(spark: SparkSession, root: str, metric: str = "f1") -> DataFr
 
 # ---------------------------------------------------------------- models
 
-def _champion_store(spark: SparkSession, root: str) -> tuple[int, PM.ModelStore]:
-    """The champion's model, fitted on the stored train split and saved in a
-    fresh store under the champion's version number."""
+def _champion_model(spark: SparkSession, root: str):
+    """(version, model) of the champion: fitted on the stored train split and
+    saved in a fresh store under the champion's version number."""
     versions = _t(spark, root, "model_versions")
     champion = M.alias_version(versions, "champion") or 0
-    store = PM.ModelStore(scratch_dir(spark, "models"))
-    store.save(champion, PM.fit_on_train(_t(spark, root, "training_examples")).model)
-    return champion, store
+    model = PM.fit_on_train(_t(spark, root, "training_examples")).model
+    PM.ModelStore(scratch_dir(spark, "models")).save(champion, model)
+    return champion, model
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -386,8 +388,7 @@ def continue_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_batch(spark: SparkSession, root: str) -> DataFrame:
-    version, store = _champion_store(spark, root)
-    model = store.load(version)
+    _, model = _champion_model(spark, root)
     staging = _t(spark, root, "staging_posts", ["tweet_id", "content"])
     return model_predict(model, staging, "content").select("tweet_id", "prediction", "label")
 
@@ -395,9 +396,9 @@ def predict_batch(spark: SparkSession, root: str) -> DataFrame:
 def score_and_publish(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Publish champion predictions for unpublished staging rows; writes the
     new product rows first, then the next staging state; returns the new rows."""
-    version, store = _champion_store(spark, root)
+    _, model = _champion_model(spark, root)
     new_rows, next_staging = PM.score_and_publish(
-        _t(spark, root, "staging_posts"), _t(spark, root, "product_posts"), store.load(version), now)
+        _t(spark, root, "staging_posts"), _t(spark, root, "product_posts"), model, now)
     base = scratch_dir(spark, "publish")
     new_rows.write.mode("overwrite").parquet(f"{base}/product_new")
     next_staging.write.mode("overwrite").parquet(f"{base}/staging")
