@@ -16,7 +16,6 @@ attempt instead of duplicating it.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +91,19 @@ def prepare_batch(raw: DataFrame, tags: DataFrame, start_after: int,
     return with_defaults(with_ids, now), rejected
 
 
-def batch_key(file_names: list[str]) -> str:
-    """A stable name for a set of landing files."""
-    return hashlib.sha1("\n".join(sorted(file_names)).encode()).hexdigest()[:16]
+def batch_key(file_names: DataFrame) -> str | None:
+    """A stable name for a set of distinct landing file names, or None when
+    there are none.
+
+    The name combines the count and an order-free sum of 64-bit name hashes,
+    aggregated on the executors, so no list of names reaches the driver.
+    """
+    row = file_names.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
+    if not row["n"]:
+        return None
+    return f"{row['n']}-{int(row['h']) % (1 << 64):016x}"
 
 
 def write_batch(rows: DataFrame, rejected: DataFrame, store: StagingStore, key: str,
@@ -119,11 +128,9 @@ def ingest_posts(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: St
     """
     loaded = store.read_loaded(spark).select("file_name")
     fresh = raw.join(loaded, "file_name", "left_anti")
-    names = [r[0] for r in fresh.select("file_name").distinct().collect()]
-    empty = spark.createDataFrame([], STAGING)
-    if not names:
-        return empty
-    key = batch_key(names)
+    key = batch_key(fresh.select("file_name").distinct())
+    if key is None:
+        return spark.createDataFrame([], STAGING)
     current = store.read_staging(spark).where(F.col("load_batch") != key)
     start = max(max_id(current, "tweet_id"), max_id(existing, "tweet_id") if existing is not None else 0)
     rows, rejected = prepare_batch(fresh, tags, start, now)
