@@ -50,10 +50,22 @@ def posts_per_landing_hour(staging: DataFrame) -> DataFrame:
                  F.min("crawl_at").alias("first_crawl_at"), F.max("crawl_at").alias("last_crawl_at")))
 
 
-def approx_distinct_posts(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct contents per topic
-    and day; the estimate is capped at the row count."""
-    per = staging.groupBy("topic", F.to_date("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("content", rsd).alias("_est"))
-    return per.select("topic", "day", "posts",
-                      F.least("_est", "posts").cast("long").alias("distinct_contents"))
+def approx_distinct_posts(staging: DataFrame) -> DataFrame:
+    """Exact rows and an estimate of distinct contents per topic and day.
+
+    The estimate counts distinct 64-bit hashes of the contents, so it is off
+    only when two different contents share a hash (for a billion distinct
+    values per group the expected error is below 0.03 values). Unlike a
+    HyperLogLog sketch it stays exact on small groups, where one register
+    collision would already be a large relative error. Only hashes are
+    shuffled, and duplicates are combined map-side, so a hot content value
+    never fills one task.
+    """
+    day = F.to_date("created_at").alias("day")
+    rows = staging.groupBy("topic", day).agg(F.count(F.lit(1)).alias("posts"))
+    hashes = (staging.where(F.col("content").isNotNull())
+              .select("topic", day, F.xxhash64("content").alias("_h")).distinct()
+              .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("_est")))
+    return (rows.join(hashes, ["topic", "day"], "left")
+            .select("topic", "day", "posts",
+                    F.least(F.coalesce("_est", F.lit(0)), "posts").cast("long").alias("distinct_contents")))

@@ -34,7 +34,10 @@ def label_texts(df: DataFrame, text_col: str = "content", id_col: str = "tweet_i
     """Label each distinct text once and join the labels back by text.
 
     The distinct texts and their labels are checkpointed when ``keep`` is
-    true, so a retried or repeated action never labels again.
+    true, so a retried or repeated action never labels again. A text repeated
+    across a large share of the rows is a skewed join key on the row side of
+    this left join; adaptive execution splits such partitions
+    (``spark.sql.adaptive.skewJoin.enabled``).
     """
     texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
     labelled = texts.select("_t", labeller(F.col("_t")).alias("label"))
