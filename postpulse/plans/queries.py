@@ -30,7 +30,7 @@ from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
 from postpulse.session import scratch_dir, spread
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, rewrite_partitions, write_partitioned
 
 NOW = dt.datetime(2024, 4, 1, 0, 0, 0)
 SEED = 42
@@ -189,20 +189,42 @@ def flag_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return TB.flag_mismatches(_t(spark, root, "staging_posts"), _t(spark, root, "product_posts"))
 
 
+def _own_partitioned_copy(spark: SparkSession, root: str, purpose: str) -> str:
+    """A staging table made by this run, partitioned by creation day."""
+    path = scratch_dir(spark, purpose)
+    write_partitioned(_t(spark, root, "staging_posts"), path)
+    return path
+
+
+def _drop_own_partitions(spark: SparkSession, path: str, values: list) -> None:
+    """Remove emptied partition folders of a table this run created."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for v in values:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/created_date={v}")
+        folder.getFileSystem(conf).delete(folder, True)
+
+
 def delete_where(spark: SparkSession, root: str,
                  conditions: dict | None = None) -> DataFrame:
+    """Delete matching staging rows by rewriting only the creation-day
+    partitions that hold them."""
     cond = {"topic": "Cup Final", "moved_to_product": True} if conditions is None else conditions
-    nxt = TB.delete_where(_t(spark, root, "staging_posts"), cond)
-    return _write_snapshot(spark, nxt, "staging-deleted").select("tweet_id", "topic", "moved_to_product")
+    path = _own_partitioned_copy(spark, root, "staging-delete")
+    emptied = rewrite_partitions(spark, path, lambda df: TB.delete_where(df, cond), TB.all_equal(cond))
+    _drop_own_partitions(spark, path, emptied)
+    return spark.read.parquet(path).select("tweet_id", "topic", "moved_to_product")
 
 
 def update_where(spark: SparkSession, root: str, conditions: dict | None = None,
                  updates: dict | None = None, now: dt.datetime = NOW) -> DataFrame:
+    """Update matching staging rows by rewriting only the creation-day
+    partitions that hold them."""
     cond = {"topic": "Heat Wave", "processed_done": False} if conditions is None else conditions
     upd = {"processed_done": True} if updates is None else updates
-    nxt = TB.update_where(_t(spark, root, "staging_posts"), cond, upd, now)
-    return _write_snapshot(spark, nxt, "staging-updated").select(
-        "tweet_id", "topic", "processed_done", "updated_at")
+    path = _own_partitioned_copy(spark, root, "staging-update")
+    rewrite_partitions(spark, path, lambda df: TB.update_where(df, cond, upd, now), TB.all_equal(cond))
+    return spark.read.parquet(path).select("tweet_id", "topic", "processed_done", "updated_at")
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.schemas import TABLES
+from postpulse.session import materialize
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,3 +45,34 @@ def create_table(spark: SparkSession, path: str, schema, partition_by: list[str]
 def table_columns(df: DataFrame) -> list[tuple[str, str]]:
     """Column names and Spark type names, as a table listing would show them."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "created_date",
+                      source_col: str = "created_at") -> None:
+    """Write a table partitioned by the calendar day of ``source_col``."""
+    (df.withColumn(partition_col, F.to_date(source_col)).write.mode("overwrite")
+     .partitionBy(partition_col).parquet(path))
+
+
+def rewrite_partitions(spark: SparkSession, path: str,
+                       next_state: Callable[[DataFrame], DataFrame], touches: Column,
+                       partition_col: str = "created_date") -> list:
+    """Rewrite in place only the partitions holding rows that ``touches``
+    selects, replacing them with ``next_state`` of those partitions.
+
+    The next state is checkpointed before the overwrite, so the job never
+    reads the files it replaces; dynamic partition overwrite leaves every
+    other partition alone. Returns the partition values that the next state
+    left empty: overwrite cannot remove them, and only their owner should.
+    """
+    table = spark.read.parquet(path)
+    values = [r[0] for r in table.where(F.coalesce(touches, F.lit(False)))
+              .select(partition_col).distinct().collect()]
+    if not values:
+        return []
+    affected = table.where(F.col(partition_col).isin(values))
+    nxt = materialize(next_state(affected))
+    (nxt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    kept = {r[0] for r in nxt.select(partition_col).distinct().collect()}
+    return [v for v in values if v not in kept]
