@@ -188,3 +188,51 @@ def check_constraints(staging: DataFrame, product: DataFrame) -> DataFrame:
                     ("sentiment_range", "predicted_sentiment",
                      F.col("predicted_sentiment").isNotNull() & ~F.col("predicted_sentiment").isin(0, 1, 2))])
     return s.unionByName(p).unionByName(refs)
+
+
+def filter_conditions(df: DataFrame, conditions: Mapping[str, object] | None = None,
+                      where_clause: str | None = None) -> DataFrame:
+    """Rows matching every column equality (a null value matches nothing)
+    and, separately, an optional SQL predicate."""
+    out = df.where(F.coalesce(all_equal(conditions or {}), F.lit(False)))
+    return out.where(F.expr(where_clause)) if where_clause else out
+
+
+def map_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep and rename mapped fields (``{field: column}``); extra fields are
+    dropped and a missing field is an error."""
+    missing = [f for f in mapping if f not in df.columns]
+    if missing:
+        raise KeyError(f"fields missing from the input: {', '.join(missing)}")
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def limit_rows(df: DataFrame, n: int | None, order_by: str) -> DataFrame:
+    """At most ``n`` rows, the first by ``order_by``; 0 or None means all."""
+    return df.orderBy(order_by).limit(n) if n else df
+
+
+def append_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def with_defaults(df: DataFrame, schema, defaults: Mapping[str, Column]) -> DataFrame:
+    """Rows shaped to ``schema``: given columns cast to their types, omitted
+    ones filled from ``defaults`` (null when no default is named)."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def staging_defaults(now: dt.datetime) -> dict[str, Column]:
+    """Column defaults of the staging table for inserted rows."""
+    return {"updated_at": ts_lit(now), "moved_to_product": F.lit(False),
+            "processed_done": F.lit(False)}

@@ -98,3 +98,24 @@ def scan_csv_pair(spark: SparkSession, texts_path: str, labels_path: str, id_col
     texts = read_csv(spark, texts_path, f"{id_col} long, text string")
     labels = read_csv(spark, labels_path, f"{id_col} long, sentiment string")
     return texts.join(labels, id_col, "inner")
+
+
+def scan_new_files(spark: SparkSession, folder: str, cursor: str | None, schema=RAW_RECORD,
+                   multi_line: bool = True) -> DataFrame:
+    """Records of JSON files in ``folder`` whose file name sorts after
+    ``cursor`` (all files when it is None), with ``file_name``.
+
+    The condition is on file metadata, so files at or before the cursor are
+    skipped at planning time instead of being parsed.
+    """
+    df = (spark.read.schema(schema).option("multiLine", multi_line).json(folder)
+          .withColumn("file_name", F.col("_metadata.file_name")))
+    return df if cursor is None else df.where(F.col("file_name") > F.lit(cursor))
+
+
+def insert_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a parquet table."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
