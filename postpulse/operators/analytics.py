@@ -69,3 +69,35 @@ def approx_distinct_posts(staging: DataFrame) -> DataFrame:
     return (rows.join(hashes, ["topic", "day"], "left")
             .select("topic", "day", "posts",
                     F.least(F.coalesce("_est", F.lit(0)), "posts").cast("long").alias("distinct_contents")))
+
+
+def scoring_backlog(staging: DataFrame, product: DataFrame, now: dt.datetime) -> DataFrame:
+    """Staging posts still without a product row, per topic and age in whole
+    days since creation (0 = created within the last 24 hours before now):
+    how far scoring lags behind ingest."""
+    waiting = staging.join(product.select(F.col("staging_tweet_id").alias("tweet_id")),
+                           "tweet_id", "left_anti")
+    # Wall-clock difference of two zone-free times; no session zone involved.
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("created_at"), ts_lit(now))
+                  / F.lit(86_400_000_000))
+    return (waiting.groupBy("topic", age.cast("int").alias("age_days"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.min("created_at").alias("oldest")))
+
+
+def sentiment_shift(product: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
+    """Per topic and sentiment: share of the topic's published posts in the
+    last ``days`` days against the ``days`` days before, and the change in
+    percentage points, to spot topics whose mood turned."""
+    start_cur, start_prev = cutoff_exact(now, days), cutoff_exact(now, 2 * days)
+    period = (F.when(F.col("created_at") >= ts_lit(start_cur), F.lit("current"))
+              .otherwise(F.lit("previous")))
+    recent = product.where((F.col("created_at") >= ts_lit(start_prev)) & (F.col("created_at") < ts_lit(now)))
+    counts = (recent.groupBy("topic", label_name("predicted_sentiment").alias("sentiment"))
+              .agg(F.count_if(period == "current").alias("current_posts"),
+                   F.count_if(period == "previous").alias("previous_posts")))
+    by_topic = Window.partitionBy("topic")
+    cur = share_pct(F.col("current_posts"), F.sum("current_posts").over(by_topic))
+    prev = share_pct(F.col("previous_posts"), F.sum("previous_posts").over(by_topic))
+    return (counts.withColumn("current_pct", F.when(F.sum("current_posts").over(by_topic) > 0, cur))
+            .withColumn("previous_pct", F.when(F.sum("previous_posts").over(by_topic) > 0, prev))
+            .withColumn("change_pct", F.col("current_pct") - F.col("previous_pct")))

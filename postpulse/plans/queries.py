@@ -463,3 +463,13 @@ def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_label_mix_by_model(spark: SparkSession, root: str) -> DataFrame:
     return S.daily_label_mix(_t(spark, root, "scoring_log"))
 
+
+
+def scoring_backlog(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    return A.scoring_backlog(_t(spark, root, "staging_posts", ["tweet_id", "topic", "created_at"]),
+                             _t(spark, root, "product_posts", ["staging_tweet_id"]), now)
+
+
+def sentiment_shift(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    return A.sentiment_shift(_t(spark, root, "product_posts", ["topic", "predicted_sentiment", "created_at"]),
+                             now)
