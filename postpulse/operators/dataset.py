@@ -290,7 +290,10 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
     Fails when a class has one row or a split would have fewer rows than
     there are classes. Class sizes are one aggregated row per class.
     """
-    sizes = {r[0]: int(r[1]) for r in df.groupBy(label_col).count().collect()}
+    counts = df.groupBy(label_col).count().limit(MAX_LABEL_VOCABULARY + 1).collect()
+    if len(counts) > MAX_LABEL_VOCABULARY:
+        raise DatasetError("too many distinct labels to stratify by")
+    sizes = {r[0]: int(r[1]) for r in counts}
     if not sizes:
         raise DatasetError("no labelled rows to split")
     if min(sizes.values()) < 2:

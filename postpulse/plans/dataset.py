@@ -62,7 +62,7 @@ def prepare_training_data(examples: DataFrame) -> PreparedData:
     require_checks(report)
     kept = examples.where(~is_missing_label("sentiment"))
     label_map = fit_label_map(kept, "sentiment")
-    dropped = examples.count() - kept.count()
+    dropped = examples.agg(F.count_if(is_missing_label("sentiment"))).first()[0]
     rows = kept.select("example_id", "split", F.col("text").cast("string").alias("text"),
                        label_map.column("sentiment").alias("label_index"))
     return PreparedData(rows, label_map, dropped)

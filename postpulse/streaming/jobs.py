@@ -50,18 +50,23 @@ def stream_ingest(spark: SparkSession, landing_dir: str, tags: DataFrame, store:
     """Clean each newly landed file into staging (the batch ingest rules);
     updated_at is the micro-batch's processing time."""
     tags = tags.cache()
+    # Largest id written so far. Read from the table once per run (excluding
+    # the batch being replayed, if any), then carried from batch to batch.
+    last: dict[str, int] = {}
 
     def load(batch: DataFrame, batch_id: int) -> None:
         key = f"stream-{batch_id:09d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        try:
-            current = spark.read.parquet(store.staging).where(F.col("load_batch") != key)
-            start = max(max_id(current, "tweet_id"), existing_max_id)
-        except Exception:  # staging is still empty
-            start = existing_max_id
-        rows, rejected = prepare_batch(batch, tags, start, now)
+        if "max" not in last:
+            try:
+                current = spark.read.parquet(store.staging).where(F.col("load_batch") != key)
+                last["max"] = max(max_id(current, "tweet_id"), existing_max_id)
+            except Exception:  # staging is still empty
+                last["max"] = existing_max_id
+        rows, rejected = prepare_batch(batch, tags, last["max"], now)
         _write_partition(rows, store.staging, "load_batch", key)
         _write_partition(rejected, store.quarantine, "load_batch", key)
+        last["max"] = max(last["max"], max_id(rows, "tweet_id"))
 
     writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(load)
     return _run(writer, checkpoint, available_now)
