@@ -45,10 +45,12 @@ def land_by_file_name(raw: DataFrame, root: str) -> None:
     folder per landing hour (the ``YYYYMMDD_HH`` part of the name).
 
     All records of one landing file go to one task, so each physical file
-    holds whole landing files and a file stream never splits one.
+    holds whole landing files and a file stream never splits one. Tasks get
+    contiguous ranges of names, which sort by hour, so each task writes only
+    a few hour folders.
     """
     hour = F.regexp_extract("file_name", r"(\d{8}_\d{2})\.json$", 1)
-    (raw.withColumn("landing_hour", hour).repartition("file_name")
+    (raw.withColumn("landing_hour", hour).repartitionByRange("file_name")
      .write.mode("append").partitionBy("landing_hour")
      .option("compression", "none").json(root))
 
