@@ -145,25 +145,26 @@ def label_distribution(df: DataFrame, label_col: str = "sentiment",
 
 
 def label_stats(df: DataFrame, label_col: str = "sentiment") -> DataFrame:
-    """Rows dropped and kept, distinct raw labels and classes, top class."""
+    """Rows dropped and kept, distinct raw labels and classes, top class.
+
+    Rows are first counted per raw label (a small table), then per class,
+    and one final aggregation gives every figure; no join is needed.
+    """
     missing = is_missing_label(label_col)
-    cls = F.upper(strip_edges(label_col))
-    summary = df.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(missing).alias("dropped"),
-        F.count_if(~missing).alias("kept"),
-        F.count_distinct(F.when(~missing, F.col(label_col))).alias("raw_labels"),
-        F.count_distinct(F.when(~missing, cls)).alias("classes"))
-    top = (df.where(~missing).groupBy(cls.alias("c")).agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("c").alias("c"))).alias("m"))
-           .select(F.col("m.c").alias("top_class")))
-    return _one_row_join(summary, top)
-
-
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side (a keyed join on a constant)."""
-    return (left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k", "left")
-            .drop("_k"))
+    per_raw = df.groupBy(F.col(label_col).alias("raw"), missing.alias("missing")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_class = per_raw.groupBy(
+        F.when(~F.col("missing"), F.upper(strip_edges("raw"))).alias("cls"), "missing").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("raw_labels"))
+    kept = ~F.col("missing")
+    return per_class.agg(
+        F.sum("n").cast("long").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
+        F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).cast("long").alias("kept"),
+        F.coalesce(F.sum(F.when(kept, F.col("raw_labels"))), F.lit(0)).cast("long").alias("raw_labels"),
+        F.count_if(kept).cast("long").alias("classes"),
+        F.min(F.when(kept, F.struct((-F.col("n")).alias("neg"), F.col("cls").alias("c")))).alias("top"),
+    ).select("total", "dropped", "kept", "raw_labels", "classes", F.col("top.c").alias("top_class"))
 
 
 def split_distribution(df: DataFrame, split_col: str = "split",
