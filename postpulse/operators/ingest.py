@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import contains_token, hashtags, strip_edges
-from postpulse.functions.timefmt import parse_exact_ts
+from postpulse.functions.timefmt import format_ts, parse_exact_ts, ts_lit
 from postpulse.session import materialize, small_side
 
 MAX_TOPIC_LENGTH = 255
@@ -179,3 +179,14 @@ def new_files_since(raw: DataFrame, cursor: str | None) -> DataFrame:
     kept = raw if cursor is None else raw.where(F.col("file_name") > F.lit(cursor))
     top = kept.agg(F.max("file_name")).first()[0]
     return kept.select(*raw.columns, F.lit(top).cast("string").alias("next_cursor"))
+
+
+def shape_raw_record(posts: DataFrame, run_time: dt.datetime, text_col: str = "text",
+                     created_col: str = "created_at", topic_col: str = "topic") -> DataFrame:
+    """Crawl output as landed records: trimmed text, creation time and the
+    run's scrape time written as ``yyyy-MM-dd HH:mm:ss``, and the topic."""
+    return posts.select(
+        strip_edges(text_col).alias("text"),
+        format_ts(created_col).alias("date_created"),
+        format_ts(ts_lit(run_time)).alias("date_scrape"),
+        F.col(topic_col).alias("topic"))

@@ -65,3 +65,18 @@ def test_land_hourly_round_trip_keeps_text(spark, scratch):
     schema = StructType([*RAW_RECORD.fields, StructField("crawl_hour", StringType())])
     back = spark.read.schema(schema).json(f"{scratch}/land").first()
     assert back.text == text and back.crawl_hour == "20240301_07"
+
+
+def test_shape_raw_record_writes_strings(spark):
+    from postpulse.operators.ingest import shape_raw_record
+    df = spark.createDataFrame([(" hi \n", dt.datetime(2024, 3, 1, 9, 5, 7), "T")],
+                               "text string, created_at timestamp_ntz, topic string")
+    row = shape_raw_record(df, dt.datetime(2024, 3, 1, 10, 0, 0)).first()
+    assert tuple(row) == ("hi", "2024-03-01 09:05:07", "2024-03-01 10:00:00", "T")
+
+
+def test_command_line_lists_every_query():
+    from postpulse.__main__ import available
+    names = available()
+    assert {"daily_topic_sentiment", "ingest_posts", "clean_standard", "scoring_backlog"} <= set(names)
+    assert len(names) >= 60
