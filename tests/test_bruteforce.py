@@ -156,3 +156,44 @@ def test_tokenize_fixed_shapes(spark, sf0001):
         assert r.attention_mask == [1] * n + [0] * (128 - n)
         assert r.input_ids[0] == 49406 and r.input_ids[n - 1] == 49407
         assert all(i == 0 for i in r.input_ids[n:])
+
+
+def _parse_exact(s):
+    import datetime as dt
+    if s is None or not regex.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", s):
+        return None
+    try:
+        return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_ingest_matches_python(spark, sf001, scratch):
+    import datetime as dt
+    from postpulse.plans import ingest as PI
+    raw_df, tags_df = read_table(spark, sf001, "raw_posts"), read_table(spark, sf001, "topic_tags")
+    terms = tag_terms(tags_df)
+    order = {}
+    for r in tags_df.collect():
+        order[r.topic] = min(order.get(r.topic, r.topic_order), r.topic_order)
+    best = {}
+    for r in raw_df.collect():
+        if r.text is None:
+            continue
+        key = (r.file_name, py_trim(r.text))
+        rank = (order.get(r.topic, 2**31 - 1), r.date_created is None, r.date_created or "",
+                r.date_scrape, r.topic, r.file_name)
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, r)
+    want = []
+    for _, r in best.values():
+        created, crawl = _parse_exact(r.date_created), _parse_exact(r.date_scrape)
+        if created is None or crawl is None or len(r.topic) > 255:
+            continue
+        content = py_standard(r.text, terms)
+        if content is not None:
+            want.append((r.topic, content, crawl, created))
+    store = PI.StagingStore(f"{scratch}/s", f"{scratch}/q", f"{scratch}/l")
+    out = PI.ingest_posts(spark, raw_df, tags_df, store, dt.datetime(2024, 4, 1))
+    got = sorted((r.topic, r.content, r.crawl_at, r.created_at) for r in out.collect())
+    assert got == sorted(want)
