@@ -386,21 +386,26 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     return PM.test_predictions(result.model, examples)
 
 
-def continue_training(spark: SparkSession, root: str) -> DataFrame:
-    """Fit from the base start, then warm-start a second fit from its weights;
-    report both fits' test accuracy."""
+def continue_training(spark: SparkSession, root: str, max_iter: int = 20) -> DataFrame:
+    """Warm-started retraining. The store has no weights for the latest
+    registered version, so its stand-in is fitted from the base start; the
+    next version then starts from those weights. One row per fit: version,
+    where it started, final training loss and test accuracy."""
+    latest = _t(spark, root, "model_versions").agg(F.max("model_version")).first()[0] or 0
     examples = PM.labelled_examples(_t(spark, root, "training_examples"))
     train = examples.where(F.col("split") == "train")
     test = examples.where(F.col("split") == "test")
     store = PM.ModelStore(scratch_dir(spark, "warm"))
-    base = warm_train(train, None, max_iter=20)
-    store.save(1, base.model)
-    warm = warm_train(train, store.load(1), max_iter=20)
-    store.save(2, warm.model)
+    fits = []
+    for version in (latest, latest + 1):
+        previous = store.load(version - 1)
+        res = warm_train(train, previous, max_iter=max_iter)
+        store.save(version, res.model)
+        fits.append((version, f"v{version - 1}" if previous is not None else "base", res))
     out = None
-    for version, start, res in ((1, "base", base), (2, "v1", warm)):
+    for version, start, res in fits:
         preds = model_predict(res.model, test, "text", name_col="predicted_label").select(
-            F.lit(version).alias("model_version"), F.lit(start).alias("warm_start_from"),
+            F.lit(version).cast("int").alias("model_version"), F.lit(start).alias("warm_start_from"),
             F.lit(res.final_loss).cast("double").alias("final_loss"),
             (F.col("prediction") == F.col("label")).cast("int").alias("hit"))
         agg = preds.groupBy("model_version", "warm_start_from", "final_loss").agg(

@@ -106,3 +106,13 @@ def test_stream_counters_equal_batch_counters(spark, sf0001, scratch):
     want = sorted(tuple(r) for r in jobs.batch_prediction_counters(log).collect())
     assert got == want
     assert os.path.isdir(f"{scratch}/ck")
+
+
+def test_warm_start_continues_from_previous_weights(spark, sf0001):
+    from postpulse.operators.models import continue_training
+    examples = PM.labelled_examples(read_table(spark, sf0001, "training_examples"))
+    train = examples.where("split = 'train'")
+    base = continue_training(train, None, max_iter=5)
+    warm = continue_training(train, base.model, max_iter=5)
+    assert warm.loss_history[0] <= base.loss_history[0]
+    assert warm.final_loss <= base.final_loss + 1e-9
