@@ -15,7 +15,7 @@ from postpulse.functions.labels import (
     LABEL_NAMES, STANDARD_MAP, is_missing_label, share_pct, word_label,
 )
 from postpulse.functions.text import strip_edges
-from postpulse.session import materialize, small_side
+from postpulse.session import broadcast_bounded, materialize
 
 # Hex digits of the row hash that pick a rank bucket (16**3 = 4096 buckets).
 RANK_BUCKET_DIGITS = 3
@@ -239,7 +239,8 @@ def _seeded_hash(id_col: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def seeded_rank(df: DataFrame, id_col: str, strata: str | None, seed: int = 42) -> DataFrame:
+def seeded_rank(df: DataFrame, id_col: str, strata: str | None, seed: int = 42,
+                strata_bound: int = MAX_LABEL_VOCABULARY) -> DataFrame:
     """1-based rank of each row within its stratum by ``md5('seed:' || id)``,
     then id, computed without a single-task window.
 
@@ -254,7 +255,10 @@ def seeded_rank(df: DataFrame, id_col: str, strata: str | None, seed: int = 42)
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_s", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_s", "_b").orderBy("_h", id_col)
-    ranked = (keyed.join(small_side(offsets, max_rows=5_000_000), ["_s", "_b"])
+    # At most (strata x 16**digits) offset rows; the strata are bounded by
+    # the caller (three classes, or one stratum for a plain split).
+    bound = (strata_bound if strata else 1) * 16 ** RANK_BUCKET_DIGITS
+    ranked = (keyed.join(broadcast_bounded(offsets, bound), ["_s", "_b"])
               .withColumn("_rank", F.col("_off") + F.row_number().over(within)))
     return ranked.drop("_h", "_b", "_s", "_off")
 
@@ -305,7 +309,7 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
         raise DatasetError("a split would have fewer rows than there are classes")
     quota = stratified_quotas(sizes, test_share)
     qmap = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
-    ranked = seeded_rank(df, id_col, label_col, seed)
+    ranked = seeded_rank(df, id_col, label_col, seed, strata_bound=len(sizes))
     out = ranked.withColumn("split", F.when(F.col("_rank") <= F.element_at(qmap, F.col(label_col)),
                                             F.lit("train")).otherwise(F.lit("test"))).drop("_rank")
     return out, SplitReport(sizes, quota)

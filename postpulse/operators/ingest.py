@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import contains_token, hashtags, strip_edges
 from postpulse.functions.timefmt import format_ts, parse_exact_ts, ts_lit
-from postpulse.session import materialize, small_side
+from postpulse.session import broadcast_bounded, materialize, small_side
 
 MAX_TOPIC_LENGTH = 255
 # Sorts after every real topic_order, so topics missing from the tag list lose ties.
@@ -162,7 +162,8 @@ def assign_ids(rows: DataFrame, start_after: int, id_col: str = "tweet_id",
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
-    out = marked.join(small_side(offsets, max_rows=1_000_000), "_pid")
+    # One offset row per partition of ``marked``: a bound known from the plan.
+    out = marked.join(broadcast_bounded(offsets, marked.rdd.getNumPartitions()), "_pid")
     new_id = F.lit(start_after) + F.col("_off") + F.col("_pos") + F.lit(1)
     return out.withColumn(id_col, new_id.cast("long")).drop("_mid", "_pid", "_pos", "_off")
 

@@ -93,3 +93,13 @@ def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_bounded(df: DataFrame, row_bound: int, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast-hint a join side whose row count is bounded by construction.
+
+    ``row_bound`` is an upper bound known without reading the data (for
+    example strata times buckets, or the number of partitions); over
+    ``max_rows`` the plain DataFrame is returned and the join shuffles.
+    """
+    return F.broadcast(df) if row_bound <= max_rows else df
