@@ -116,3 +116,58 @@ def test_warm_start_continues_from_previous_weights(spark, sf0001):
     warm = continue_training(train, base.model, max_iter=5)
     assert warm.loss_history[0] <= base.loss_history[0]
     assert warm.final_loss <= base.final_loss + 1e-9
+
+
+def test_publish_sets_flags_from_product_rows(spark, sf0001):
+    examples = read_table(spark, sf0001, "training_examples")
+    model = PM.fit_on_train(examples).model
+    staging, product = read_table(spark, sf0001, "staging_posts"), read_table(spark, sf0001, "product_posts")
+    new_rows, next_staging = PM.score_and_publish(staging, product, model, NOW)
+    published = {r.staging_tweet_id: r.processed_at for r in product.unionByName(new_rows).collect()}
+    before = {r.tweet_id: r for r in staging.collect()}
+    for r in next_staging.collect():
+        if r.tweet_id in published:
+            assert r.moved_to_product and r.processed_done and r.updated_at == NOW
+            assert r.moved_at == published[r.tweet_id] == r.processed_at
+        else:
+            assert r == before[r.tweet_id]
+    assert {r.staging_tweet_id for r in new_rows.collect()}.isdisjoint(
+        {r.staging_tweet_id for r in product.collect()})
+
+
+def test_predictions_do_not_depend_on_partitioning(spark, sf0001):
+    from postpulse.operators.models import predict_batch
+    model = PM.fit_on_train(read_table(spark, sf0001, "training_examples")).model
+    staging = read_table(spark, sf0001, "staging_posts", ["tweet_id", "content"])
+    a = {r.tweet_id: (r.prediction, r.label) for r in predict_batch(model, staging).collect()}
+    b = {r.tweet_id: (r.prediction, r.label) for r in predict_batch(model, staging.repartition(7)).collect()}
+    assert a == b
+    names = ["NEGATIVE", "NEUTRAL", "POSITIVE"]
+    assert all(names[p] == lab for p, lab in a.values())
+
+
+def test_model_cycle_follows_its_gates(spark, sf0001, scratch):
+    from postpulse.operators import metrics as M
+    versions = read_table(spark, sf0001, "model_versions")
+    scores, examples = read_table(spark, sf0001, "eval_scores"), read_table(spark, sf0001, "training_examples")
+    row = PM.model_cycle(spark, versions, scores, examples, PM.ModelStore(scratch)).summary.first()
+    gate = M.retrain_gate(spark, versions, M.scored_pairs(scores, examples)).first()
+    assert row.retrain == gate.retrain and row.champion_version == gate.champion_version
+    if row.retrain:
+        assert row.new_version == versions.agg(F.max("model_version")).first()[0] + 1
+        assert row.approved == (row.new_accuracy >= 0.8)
+        assert row.promoted is False or row.approved
+    else:
+        assert row.new_version is None
+
+
+def test_csv_corpus_files_round_trip(spark, sf0001, scratch):
+    from postpulse.plans.dataset import prepare_csv_corpus
+    corpus = read_table(spark, sf0001, "labelled_corpus")
+    out = prepare_csv_corpus(corpus, out_dir=f"{scratch}/csv")
+    for split in ("train", "test"):
+        texts = read_csv(spark, f"{scratch}/csv/{split}_texts", "id long, text string")
+        labels = read_csv(spark, f"{scratch}/csv/{split}_labels", "id long, sentiment string")
+        got = sorted(tuple(r) for r in texts.join(labels, "id").collect())
+        want = sorted(tuple(r) for r in out.where(F.col("split") == split).select("id", "text", "sentiment").collect())
+        assert got == want
