@@ -28,8 +28,8 @@ def label_name(index: Column | str) -> Column:
 
 
 def standard_index(label: Column | str) -> Column:
-    """Index of a standard name after trimming and upper case; else null."""
-    key = F.upper(strip_edges(_col(label)))
+    """Index of a standard name in any case; null for anything else."""
+    key = F.upper(_col(label))
     out = None
     for name, i in STANDARD_MAP.items():
         out = (F.when(key == name, F.lit(i)) if out is None else out.when(key == name, F.lit(i)))

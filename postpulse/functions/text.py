@@ -107,7 +107,9 @@ def remove_stopwords(c: Column | str, stopwords: Sequence[str], split_pattern: s
 
 
 def empty_to_null(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
+    """Null in place of an empty string. The comparison stands in a lambda, so
+    a chain of replacements behind ``c`` is evaluated once, not twice."""
+    return F.get(F.filter(F.array(c), lambda x: x != F.lit("")), F.lit(0))
 
 
 def clean_light(c: Column | str, terms: Sequence[str] = ()) -> Column:

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import label_name, share_pct
-from postpulse.functions.timefmt import cutoff_exact, hour_bucket, ts_lit
+from postpulse.functions.text import clean_standard, hashtags, strip_edges
+from postpulse.functions.timefmt import cutoff_exact, hour_bucket, parse_exact_ts, ts_lit
+from postpulse.operators.models import predict_by_weights
+from postpulse.session import materialize
 
 
 def pending_filter(now: dt.datetime, days: int = 7):
@@ -16,19 +19,18 @@ def pending_filter(now: dt.datetime, days: int = 7):
     return (~F.col("moved_to_product")) & (F.col("created_at") >= ts_lit(cutoff_exact(now, days)))
 
 
-def recent_unprocessed(staging: DataFrame, now: dt.datetime, days: int = 7,
-                       limit: int | None = None) -> DataFrame:
-    """Recent staging posts not yet moved; ``limit`` caps the rows by id."""
-    out = staging.where(pending_filter(now, days)).select("tweet_id", "content")
-    return out.orderBy("tweet_id").limit(limit) if limit else out
+def recent_unprocessed(staging: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
+    """Recent staging posts not yet moved."""
+    return staging.where(pending_filter(now, days)).select("tweet_id", "content")
 
 
 def count_pending(staging: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
     """Pending rows and the oldest creation time per topic, plus a total row
-    with a null topic."""
-    pending = staging.where(pending_filter(now, days))
-    return (pending.rollup("topic")
-            .agg(F.count(F.lit(1)).alias("pending"), F.min("created_at").alias("oldest")))
+    with a null topic, which is there even if nothing is pending."""
+    counts = F.count(F.lit(1)).alias("pending"), F.min("created_at").alias("oldest")
+    topics = staging.where(pending_filter(now, days)).groupBy("topic").agg(*counts)
+    total = topics.agg(F.coalesce(F.sum("pending"), F.lit(0)).alias("pending"), F.min("oldest").alias("oldest"))
+    return topics.unionByName(total.select(F.lit(None).cast("string").alias("topic"), "pending", "oldest"))
 
 
 def daily_topic_sentiment(product: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
@@ -101,3 +103,24 @@ def sentiment_shift(product: DataFrame, now: dt.datetime, days: int = 7) -> Data
     return (counts.withColumn("current_pct", F.when(F.sum("current_posts").over(by_topic) > 0, cur))
             .withColumn("previous_pct", F.when(F.sum("previous_posts").over(by_topic) > 0, prev))
             .withColumn("change_pct", F.col("current_pct") - F.col("previous_pct")))
+
+
+def hashtag_sentiment(raw: DataFrame, terms: list[str], weights: DataFrame) -> DataFrame:
+    """Posts of each class per hashtag and creation day, with the net share of
+    positive ones in percent.
+
+    A post is a distinct pair of trimmed text and creation time. Posts without
+    a real time, or that cleaning leaves empty, are left out.
+    """
+    posts = (raw.where(F.col("text").isNotNull())
+             .select(strip_edges("text").alias("text"), parse_exact_ts("date_created").alias("created_at"))
+             .where(F.col("created_at").isNotNull()).distinct())
+    # Stored with their ids, which recomputing could deal out differently.
+    posts = materialize(posts.select(F.monotonically_increasing_id().alias("id"), F.to_date("created_at").alias("day"),
+                                     hashtags("text").alias("hashtags"), clean_standard("text", terms).alias("clean"))
+                        .where((F.size("hashtags") > 0) & F.col("clean").isNotNull()))
+    classes = predict_by_weights(posts, weights, "id", "clean")
+    counts = [F.count_if(F.col("prediction") == i).alias(name) for i, name in enumerate(("negative", "neutral", "positive"))]
+    return (posts.join(classes, "id").select(F.explode("hashtags").alias("hashtag"), "day", "prediction")
+            .groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("posts"), *counts)
+            .withColumn("net_pct", 100.0 * (F.col("positive") - F.col("negative")) / F.col("posts")))

@@ -15,11 +15,11 @@ from postpulse.functions.labels import (
     LABEL_NAMES, STANDARD_MAP, is_missing_label, share_pct, word_label,
 )
 from postpulse.functions.text import strip_edges
+from postpulse.operators.ingest import assign_ids
 from postpulse.session import broadcast_bounded, materialize
 
 # Hex digits of the row hash that pick a rank bucket (16**3 = 4096 buckets).
 RANK_BUCKET_DIGITS = 3
-MAX_LABEL_VOCABULARY = 10_000
 
 
 class DatasetError(ValueError):
@@ -94,17 +94,11 @@ def drop_invalid_labels(df: DataFrame, label_col: str = "sentiment") -> DataFram
 
 @dataclass
 class LabelMap:
-    """A fitted label-to-index mapping."""
-    mapping: dict[str, int]
-    standard: bool  # True when labels were the three names, matched after upper case
-
-    def column(self, label: Column | str) -> Column:
-        c = F.col(label) if isinstance(label, str) else label
-        key = F.upper(c) if self.standard else c
-        m = F.create_map(*[x for k, v in self.mapping.items() for x in (F.lit(k), F.lit(v))])
-        hit = F.element_at(m, key) if self.mapping else F.lit(None).cast("int")
-        return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(
-            F.coalesce(hit.cast("int"), F.raise_error(F.concat(F.lit("unmapped label: "), c))))
+    """A fitted label-to-index mapping: a few given names, or a table with a
+    row for each distinct label."""
+    mapping: dict[str, int] = field(default_factory=dict)
+    standard: bool = False  # True when labels were the three names, matched after upper case
+    table: DataFrame | None = None  # label, index
 
 
 def fit_label_map(df: DataFrame, label_col: str = "sentiment",
@@ -116,21 +110,29 @@ def fit_label_map(df: DataFrame, label_col: str = "sentiment",
     stored, sorted by code point, numbered from 0.
     """
     if given is not None:
-        return LabelMap(dict(given), standard=False)
+        return LabelMap(dict(given))
     labels = df.where(F.col(label_col).isNotNull())
-    non_standard = labels.where(~F.upper(label_col).isin(*LABEL_NAMES)).limit(1).count()
-    if non_standard == 0:
+    if labels.where(~F.upper(label_col).isin(*LABEL_NAMES)).isEmpty():
         return LabelMap(dict(STANDARD_MAP), standard=True)
-    vocab = labels.select(label_col).distinct().limit(MAX_LABEL_VOCABULARY + 1).collect()
-    if len(vocab) > MAX_LABEL_VOCABULARY:
-        raise DatasetError("too many distinct labels for a class column")
-    ordered = sorted(r[0] for r in vocab)
-    return LabelMap({v: i for i, v in enumerate(ordered)}, standard=False)
+    distinct = labels.select(F.col(label_col).alias("label")).distinct().orderBy("label")
+    return LabelMap(table=assign_ids(distinct, -1, "index"))
 
 
 def encode_labels(df: DataFrame, label_map: LabelMap, label_col: str = "sentiment",
                   out_col: str = "label_index") -> DataFrame:
-    return df.withColumn(out_col, label_map.column(label_col))
+    """Adds the class index of each label; a null label gives null, a label
+    that the map doesn't know is an error."""
+    label = F.col(label_col)
+    if label_map.table is not None:
+        table = label_map.table.select(F.col("label").alias("_label"), F.col("index").alias("_index"))
+        df, index = df.join(table, label == F.col("_label"), "left"), F.col("_index")
+    elif label_map.mapping:
+        names = F.create_map(*[F.lit(x) for pair in label_map.mapping.items() for x in pair])
+        index = F.element_at(names, F.upper(label) if label_map.standard else label)
+    else:
+        index = F.lit(None)
+    known = F.coalesce(index.cast("int"), F.raise_error(F.concat(F.lit("unmapped label: "), label)).cast("int"))
+    return df.withColumn(out_col, F.when(label.isNotNull(), known)).drop("_label", "_index")
 
 
 def label_distribution(df: DataFrame, label_col: str = "sentiment",
@@ -239,28 +241,30 @@ def _seeded_hash(id_col: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def seeded_rank(df: DataFrame, id_col: str, strata: str | None, seed: int = 42,
-                strata_bound: int = MAX_LABEL_VOCABULARY) -> DataFrame:
-    """1-based rank of each row within its stratum by ``md5('seed:' || id)``,
-    then id, computed without a single-task window.
+def split_by_quota(df: DataFrame, id_col: str, strata: str | None, quotas: DataFrame,
+                   strata_count: int, seed: int = 42) -> DataFrame:
+    """Adds ``split``: ``train`` for the first ``train`` rows of each stratum by
+    ``md5('seed:' || id)``, then id, and ``test`` for the others.
 
-    Rows go to 4096 hash buckets; per (stratum, bucket) counts give running
-    offsets over that small table, and rows are ranked within buckets.
+    ``quotas`` has ``_s`` (the stratum) and ``train``. Counts of 4096 hash
+    buckets show in which one a stratum's cut lies; only that bucket is ranked.
+    The split is then a comparison with the row at the cut, so the rows
+    themselves are never shuffled.
     """
-    h = _seeded_hash(id_col, seed)
-    keyed = (df.withColumn("_h", h)
-             .withColumn("_b", F.substring("_h", 1, RANK_BUCKET_DIGITS))
-             .withColumn("_s", F.col(strata) if strata else F.lit(0)))
+    stratum = F.col(strata) if strata else F.lit(0)
+    place = F.struct(_seeded_hash(id_col, seed).alias("hash"), F.col(id_col).alias("id"))
+    keyed = df.select(stratum.alias("_s"), place.alias("_place")).withColumn(
+        "_b", F.substring("_place.hash", 1, RANK_BUCKET_DIGITS))
     counts = keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_s", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_s", "_b").orderBy("_h", id_col)
-    # At most (strata x 16**digits) offset rows; the strata are bounded by
-    # the caller (three classes, or one stratum for a plain split).
-    bound = (strata_bound if strata else 1) * 16 ** RANK_BUCKET_DIGITS
-    ranked = (keyed.join(broadcast_bounded(offsets, bound), ["_s", "_b"])
-              .withColumn("_rank", F.col("_off") + F.row_number().over(within)))
-    return ranked.drop("_h", "_b", "_s", "_off")
+    upto = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.withColumn("_upto", F.sum("_n").over(upto)).join(quotas, "_s")
+    bucket = (reached.where((F.col("train") > F.col("_upto") - F.col("_n")) & (F.col("train") <= F.col("_upto")))
+              .select("_s", "_b", (F.col("train") - F.col("_upto") + F.col("_n")).alias("_nth")))
+    ranked = (keyed.join(broadcast_bounded(bucket, strata_count), ["_s", "_b"])
+              .withColumn("_rank", F.row_number().over(Window.partitionBy("_s").orderBy("_place"))))
+    cuts = ranked.where("_rank = _nth").select("_s", F.col("_place").alias("_cut"))
+    out = df.withColumn("_s", stratum).join(broadcast_bounded(cuts, strata_count), "_s", "left")
+    return out.withColumn("split", F.when(place <= F.col("_cut"), F.lit("train")).otherwise(F.lit("test"))).drop("_s", "_cut")
 
 
 def split_sizes(n: int, test_share: float) -> tuple[int, int]:
@@ -269,56 +273,40 @@ def split_sizes(n: int, test_share: float) -> tuple[int, int]:
     return n - n_test, n_test
 
 
-def stratified_quotas(class_sizes: Mapping[str, int], test_share: float) -> dict[str, int]:
-    """Train rows per class: floor shares, spare rows to the largest
-    remainders, ties to the smaller class name."""
-    n = sum(class_sizes.values())
-    n_train, _ = split_sizes(n, test_share)
-    base = {c: n_train * k // n for c, k in class_sizes.items()}
-    rem = {c: n_train * k % n for c, k in class_sizes.items()}
-    spare = n_train - sum(base.values())
-    for c in sorted(class_sizes, key=lambda c: (-rem[c], c))[:spare]:
-        base[c] += 1
-    return base
-
-
-@dataclass
-class SplitReport:
-    class_sizes: dict[str, int]
-    train_quota: dict[str, int] = field(default_factory=dict)
+def stratified_quotas(sizes: DataFrame, n: int, n_train: int) -> DataFrame:
+    """Train rows per class of a table (``_s``, ``size``): floor shares, spare
+    rows to the largest remainders, ties to the smaller class name."""
+    wanted = F.lit(n_train).cast("decimal(19,0)") * F.col("size").cast("decimal(19,0)")
+    shares = sizes.withColumn("base", F.floor(wanted / n).cast("long")).withColumn("rest", wanted - F.col("base") * n)
+    spare = n_train - shares.agg(F.sum("base")).first()[0]
+    lucky = shares.orderBy(F.desc("rest"), "_s").limit(spare).select("_s", F.lit(1).alias("extra"))
+    return shares.join(lucky, "_s", "left").select(
+        "_s", (F.col("base") + F.coalesce("extra", F.lit(0))).alias("train"))
 
 
 def stratified_split(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
-                     test_share: float = 0.2) -> tuple[DataFrame, SplitReport]:
-    """Exact stratified train/test split; adds ``split``.
+                     test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Exact stratified train/test split: the rows with ``split`` added, and the
+    train rows (``train``) of each class (``_s``).
 
     Fails when a class has one row or a split would have fewer rows than
-    there are classes. Class sizes are one aggregated row per class.
+    there are classes.
     """
-    counts = df.groupBy(label_col).count().limit(MAX_LABEL_VOCABULARY + 1).collect()
-    if len(counts) > MAX_LABEL_VOCABULARY:
-        raise DatasetError("too many distinct labels to stratify by")
-    sizes = {r[0]: int(r[1]) for r in counts}
-    if not sizes:
+    sizes = materialize(df.groupBy(F.col(label_col).alias("_s")).agg(F.count(F.lit(1)).alias("size")))
+    classes, smallest, n = sizes.agg(F.count(F.lit(1)), F.min("size"), F.sum("size")).first()
+    if not classes:
         raise DatasetError("no labelled rows to split")
-    if min(sizes.values()) < 2:
+    if smallest < 2:
         raise DatasetError("a class has fewer than two rows")
-    n = sum(sizes.values())
     n_train, n_test = split_sizes(n, test_share)
-    if min(n_train, n_test) < len(sizes):
+    if min(n_train, n_test) < classes:
         raise DatasetError("a split would have fewer rows than there are classes")
-    quota = stratified_quotas(sizes, test_share)
-    qmap = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
-    ranked = seeded_rank(df, id_col, label_col, seed, strata_bound=len(sizes))
-    out = ranked.withColumn("split", F.when(F.col("_rank") <= F.element_at(qmap, F.col(label_col)),
-                                            F.lit("train")).otherwise(F.lit("test"))).drop("_rank")
-    return out, SplitReport(sizes, quota)
+    quotas = stratified_quotas(sizes, n, n_train)
+    return split_by_quota(df, id_col, label_col, quotas, classes, seed), quotas
 
 
 def random_split(df: DataFrame, id_col: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Exact train/test split without strata, independent of partitioning."""
-    n = df.count()
-    n_train, _ = split_sizes(n, test_share)
-    ranked = seeded_rank(df, id_col, None, seed)
-    return ranked.withColumn("split", F.when(F.col("_rank") <= n_train, F.lit("train"))
-                             .otherwise(F.lit("test"))).drop("_rank")
+    n_train, _ = split_sizes(df.count(), test_share)
+    quota = df.sparkSession.range(1).select(F.lit(0).alias("_s"), F.lit(n_train).cast("long").alias("train"))
+    return split_by_quota(df, id_col, None, quota, 1, seed)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import contains_token, hashtags, strip_edges
 from postpulse.functions.timefmt import format_ts, parse_exact_ts, ts_lit
-from postpulse.session import broadcast_bounded, materialize, small_side
+from postpulse.session import broadcast_bounded, materialize
 
 MAX_TOPIC_LENGTH = 255
 # Sorts after every real topic_order, so topics missing from the tag list lose ties.
@@ -66,7 +66,7 @@ def tag_topics(raw: DataFrame, tags: DataFrame) -> DataFrame:
               .select(F.lower("hashtag").alias("_key"), "hashtag", "topic", "topic_order"))
     posts = (raw.where(F.col("text").isNotNull())
              .select("file_name", "text", F.explode(hashtags("text")).alias("_key")))
-    return (posts.join(small_side(active), "_key")
+    return (posts.join(active, "_key")
             .select("file_name", "text", "hashtag", "topic", "topic_order"))
 
 
@@ -75,10 +75,10 @@ def dedup_first_seen(raw: DataFrame, tags: DataFrame, per_file: bool = True) ->
 
     The winner has the lowest topic_order of its topic (unknown topics last),
     then the smallest date_created (nulls last), then the smallest
-    date_scrape, topic and file_name. Written as a min-of-struct aggregate so
+    topic, date_scrape and file_name. Written as a min-of-struct aggregate so
     Spark combines map-side; a hot text never lands whole in one task.
     """
-    orders = small_side(topic_order(tags))
+    orders = topic_order(tags)
     rows = (raw.where(F.col("text").isNotNull())
             .withColumn("_text", strip_edges("text"))
             .join(orders, "topic", "left"))
@@ -86,8 +86,8 @@ def dedup_first_seen(raw: DataFrame, tags: DataFrame, per_file: bool = True) ->
         F.coalesce("topic_order", F.lit(UNKNOWN_ORDER)).alias("o"),
         F.col("date_created").isNull().alias("dnull"),
         F.col("date_created").alias("date_created"),
-        F.col("date_scrape").alias("date_scrape"),
         F.col("topic").alias("topic"),
+        F.col("date_scrape").alias("date_scrape"),
         F.col("file_name").alias("file_name"))
     keys = ["file_name", "_text"] if per_file else ["_text"]
     best = rows.groupBy(*keys).agg(F.min(winner).alias("w"))
@@ -134,11 +134,29 @@ def latest_per_hashtag(raw: DataFrame, tags: DataFrame, n: int = 20) -> DataFram
     base = raw.where(F.col("text").isNotNull()).select(
         F.explode(hashtags("text")).alias("_key"), strip_edges("text").alias("text"),
         parse_exact_ts("date_created").alias("created_at"))
-    base = base.where(F.col("created_at").isNotNull()).join(small_side(canonical), "_key")
-    distinct = base.select(F.col("canon").alias("hashtag"), "text", "created_at").distinct()
+    base = base.where(F.col("created_at").isNotNull()).join(canonical, "_key")
+    # Ranking before the repeats are dropped lets the limit act ahead of the shuffle.
     w = Window.partitionBy("hashtag").orderBy(F.col("created_at").desc(), F.col("text").asc())
-    ranked = distinct.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("hashtag", F.col("rank").cast("int").alias("rank"), "text", "created_at")
+    return (base.withColumn("hashtag", F.col("canon")).withColumn("rank", F.dense_rank().over(w))
+            .where(F.col("rank") <= n).select("hashtag", F.col("rank").cast("int").alias("rank"), "text", "created_at")
+            .distinct())
+
+
+def top_per_hashtag(raw: DataFrame, tags: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` texts found most often for each active hashtag.
+
+    ``times_found`` counts every landed record of a text, whatever its file,
+    topic or times; ties go to the smaller text. Texts are counted before their
+    hashtags are taken, so a text is handled once however often it was found.
+    """
+    active = (tags.where(F.col("active")).groupBy(F.lower("hashtag").alias("_key"))
+              .agg(F.min("hashtag").alias("hashtag")))
+    found = (raw.where(F.col("text").isNotNull()).groupBy(strip_edges("text").alias("text"))
+             .agg(F.count(F.lit(1)).alias("times_found")))
+    carried = found.select("text", "times_found", F.explode(hashtags("text")).alias("_key")).join(active, "_key")
+    w = Window.partitionBy("hashtag").orderBy(F.desc("times_found"), "text")
+    return (carried.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("hashtag", F.col("rank").cast("int").alias("rank"), "text", "times_found"))
 
 
 def assign_ids(rows: DataFrame, start_after: int, id_col: str = "tweet_id",

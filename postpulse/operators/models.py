@@ -24,9 +24,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
+from postpulse.functions.text import WORD_RUN
 
 TOKEN_PATTERN = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
-LR_FEATURES = 1 << 16
+LR_FEATURES = 1 << 18
 WARM_FEATURES = 1 << 14
 NUM_CLASSES = 3
 
@@ -49,7 +50,7 @@ def _features(text_col: str, num_features: int, idf: bool, binary: bool = False)
 
 
 def train_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label",
-                     max_iter: int = 30, reg_param: float = 0.001,
+                     max_iter: int = 100, reg_param: float = 0.001,
                      num_features: int = LR_FEATURES) -> TrainResult:
     """Fit hashed TF-IDF features and a multinomial logistic regression by
     minimising cross-entropy; returns the model and its loss history."""
@@ -142,3 +143,27 @@ def tokenize_fixed(df: DataFrame, tokenizer_path: str, text_col: str = "text",
     mask = F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_length) - n))
     return (with_ids.withColumn("input_ids", F.concat(F.col("_ids"), pad))
             .withColumn("attention_mask", mask).drop("_ids", "_raw"))
+
+
+def champion_weights(versions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Term weights of the champion (the greatest version with that alias), repeated terms added up."""
+    champion = versions.where("alias = 'champion'").agg(F.max("model_version")).first()[0]
+    if champion is None:
+        raise ValueError("no model version has the alias champion")
+    sums = [F.sum(f"w_{name}").alias(name) for name in ("negative", "neutral", "positive")]
+    return weights.where(F.col("model_version") == champion).groupBy("term").agg(*sums)
+
+
+def predict_by_weights(texts: DataFrame, weights: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id_col`` and ``prediction`` (0, 1, 2) for every text.
+
+    A class score is the weight of the empty term plus those of the text's
+    terms, which are its lower-cased runs of word characters. The first class
+    wins ties.
+    """
+    names = ("negative", "neutral", "positive")
+    terms = texts.select(id_col, F.explode(F.array_append(
+        F.regexp_extract_all(F.lower(text_col), F.lit(f"({WORD_RUN})"), F.lit(1)), F.lit(""))).alias("term"))
+    scores = terms.join(weights, "term", "left").groupBy(id_col).agg(
+        F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in names]).alias("scores"))
+    return scores.select(id_col, (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("prediction"))

@@ -13,15 +13,15 @@ from postpulse.functions.labels import LABEL_NAMES, is_missing_label
 from postpulse.functions.text import clean_strict
 from postpulse.operators.analytics import recent_unprocessed
 from postpulse.operators.dataset import (
-    DatasetError, LabelMap, check_dataset, check_split, fit_label_map,
+    DatasetError, LabelMap, check_dataset, check_split, encode_labels, fit_label_map,
     label_texts, random_split, require_checks, stratified_split,
 )
+from postpulse.session import materialize
 from postpulse.sources.files import write_csv, write_dataset_json
 
 
 def build_dataset(staging: DataFrame, now: dt.datetime, days: int = 7, seed: int = 42,
-                  test_share: float = 0.2, out_path: str | None = None,
-                  limit: int | None = None) -> DataFrame:
+                  test_share: float = 0.2, out_path: str | None = None) -> DataFrame:
     """Recent unpublished posts, labelled once, split 80/20 by class.
 
     Labels are kept (checkpointed) before splitting so retries do not
@@ -29,11 +29,12 @@ def build_dataset(staging: DataFrame, now: dt.datetime, days: int = 7, seed: int
     three names, a class has one row, or a split would be empty or smaller
     than the number of classes.
     """
-    recent = recent_unprocessed(staging, now, days, limit)
+    recent = recent_unprocessed(staging, now, days)
     labels = label_texts(recent, "content", "tweet_id")
-    labelled = (recent.join(labels, "tweet_id")
-                .select(F.col("tweet_id").alias("id"), F.col("content").alias("text"),
-                        F.col("label").alias("sentiment")))
+    # Stored once: the checks, the split and the files all read it.
+    labelled = materialize(recent.join(labels, "tweet_id")
+                           .select(F.col("tweet_id").alias("id"), F.col("content").alias("text"),
+                                   F.col("label").alias("sentiment")))
     bad = labelled.where(~F.coalesce(F.col("sentiment").isin(*LABEL_NAMES), F.lit(False))).limit(1).count()
     if bad:
         raise DatasetError("a label is not one of the three sentiment names")
@@ -57,14 +58,13 @@ def prepare_training_data(examples: DataFrame) -> PreparedData:
     """Validate a stored train and test set, drop missing labels and encode
     them with one map fitted over both splits."""
     # Training needs both columns and both splits; null texts train as "".
-    report = check_dataset(examples).where(F.col("check").isin(
-        "has_text", "has_sentiment", "train_non_empty", "test_non_empty"))
-    require_checks(report)
+    require_checks(check_dataset(examples).where(F.col("check").isin(
+        "has_text", "has_sentiment", "train_non_empty", "test_non_empty")))
     kept = examples.where(~is_missing_label("sentiment"))
     label_map = fit_label_map(kept, "sentiment")
     dropped = examples.agg(F.count_if(is_missing_label("sentiment"))).first()[0]
-    rows = kept.select("example_id", "split", F.col("text").cast("string").alias("text"),
-                       label_map.column("sentiment").alias("label_index"))
+    rows = encode_labels(kept, label_map).select(
+        "example_id", "split", F.col("text").cast("string").alias("text"), "label_index")
     return PreparedData(rows, label_map, dropped)
 
 
@@ -76,7 +76,8 @@ def prepare_csv_corpus(corpus: DataFrame, seed: int = 42, test_share: float = 0.
     kept = corpus.where(F.col("tweet").isNotNull() & F.col("sentiment").isNotNull())
     cleaned = kept.select(F.col("row_id").alias("id"), clean_strict("tweet", stopwords).alias("text"),
                           "sentiment")
-    out = random_split(cleaned, "id", seed, test_share).select("id", "text", "sentiment", "split")
+    # Stored once: cleaning would otherwise run again for every file written.
+    out = materialize(random_split(cleaned, "id", seed, test_share).select("id", "text", "sentiment", "split"))
     if out_dir is not None:
         for split in ("train", "test"):
             part = out.where(F.col("split") == split)

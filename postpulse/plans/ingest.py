@@ -5,8 +5,12 @@ landing file; reject records whose times are not exactly
 ``yyyy-MM-dd HH:mm:ss`` or whose topic is too long (quarantined with the
 reason); clean with the ingest cleaner using every tracked hashtag as a
 term; drop empty results; assign ids after the largest existing id; fill the
-staging defaults; append. Loaded file names are remembered, so a rerun over
-the same files adds nothing.
+staging defaults; append.
+
+Every landing file belongs to one batch, which is written down before the batch
+is loaded. A rerun first repeats batches that a crash left unfinished, with the
+same files, and then takes the files that no batch has. The batch job and the
+stream share these notes, so either can go on where the other stopped.
 
 The staging table is a parquet folder partitioned by ``load_batch``. A batch
 overwrites only its own partition, so a retried batch replaces its earlier
@@ -20,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from postpulse.functions.text import clean_standard
 from postpulse.functions.timefmt import parse_exact_ts, ts_lit
@@ -28,6 +33,7 @@ from postpulse.operators.ingest import (
 )
 from postpulse.schemas import STAGING
 from postpulse.session import materialize
+from postpulse.sources.tables import read_or_empty
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -37,19 +43,22 @@ class StagingStore:
     """Where the ingest job keeps its tables (all parquet folders)."""
     staging: str
     quarantine: str
-    loaded_files: str
+    loaded_files: str  # which batch each landing file belongs to; finished batches are noted beside it
+
+    @property
+    def finished_batches(self) -> str:
+        return f"{self.loaded_files.rstrip('/')}-finished"
 
     def read_staging(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self.staging)
-        except Exception:  # no batch loaded yet
-            return spark.createDataFrame([], STAGING).withColumn("load_batch", F.lit(None).cast("string"))
+        schema = StructType([*STAGING.fields]).add("load_batch", StringType())
+        return read_or_empty(spark, self.staging, schema)
 
     def read_loaded(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self.loaded_files)
-        except Exception:  # nothing loaded yet
-            return spark.createDataFrame([], "file_name string, load_batch string, loaded_at timestamp_ntz")
+        schema = StructType.fromDDL("file_name string, load_batch string, loaded_at timestamp_ntz")
+        return read_or_empty(spark, self.loaded_files, schema)
+
+    def read_finished(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.finished_batches, StructType.fromDDL("load_batch string"))
 
 
 def validate_records(kept: DataFrame) -> DataFrame:
@@ -106,17 +115,26 @@ def batch_key(file_names: DataFrame) -> str | None:
     return f"{row['n']}-{int(row['h']) % (1 << 64):016x}"
 
 
-def write_batch(rows: DataFrame, rejected: DataFrame, store: StagingStore, key: str,
-                file_names: DataFrame, now: dt.datetime) -> None:
-    """Overwrite this batch's partition of staging and quarantine, then record
-    its files as loaded (last, so a crash before it leads to a clean retry)."""
-    opts = {"partitionOverwriteMode": "dynamic"}
-    (rows.withColumn("load_batch", F.lit(key)).write.mode("overwrite").options(**opts)
-     .partitionBy("load_batch").parquet(store.staging))
-    (rejected.withColumn("load_batch", F.lit(key)).write.mode("overwrite").options(**opts)
-     .partitionBy("load_batch").parquet(store.quarantine))
-    (file_names.select("file_name", F.lit(key).alias("load_batch"), ts_lit(now).alias("loaded_at"))
-     .write.mode("append").parquet(store.loaded_files))
+def load_batch(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: StagingStore, key: str,
+               now: dt.datetime, existing_max_id: int = 0) -> None:
+    """Load the records of ``raw`` whose files no other batch has, as batch ``key``.
+
+    The files are noted before anything is written. Loading a batch again
+    overwrites its own partitions, so it can be repeated after a crash.
+    """
+    notes = store.read_loaded(spark)
+    others = notes.where(F.col("load_batch") != key).select("file_name").distinct()
+    own = raw.join(others, "file_name", "left_anti")
+    if notes.where(F.col("load_batch") == key).isEmpty():
+        (own.select("file_name").distinct()
+         .select("file_name", F.lit(key).alias("load_batch"), ts_lit(now).alias("loaded_at"))
+         .write.mode("append").parquet(store.loaded_files))
+    before = max_id(store.read_staging(spark).where(F.col("load_batch") != key), "tweet_id")
+    rows, rejected = prepare_batch(own, tags, max(before, existing_max_id), now)
+    for table, path in ((rows, store.staging), (rejected, store.quarantine)):
+        (table.withColumn("load_batch", F.lit(key)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(path))
+    spark.createDataFrame([(key,)], "load_batch string").write.mode("append").parquet(store.finished_batches)
 
 
 def ingest_posts(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: StagingStore,
@@ -126,14 +144,17 @@ def ingest_posts(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: St
     ``existing`` adds staging rows kept elsewhere (for example the live
     table) to the id base. Returns the staging rows this run added.
     """
-    loaded = store.read_loaded(spark).select("file_name")
-    fresh = raw.join(loaded, "file_name", "left_anti")
+    base = max_id(existing, "tweet_id") if existing is not None else 0
+    notes = materialize(store.read_loaded(spark))
+    # Batches that a crash interrupted: one at most for each earlier run.
+    keys = [r[0] for r in notes.select("load_batch").distinct()
+            .join(store.read_finished(spark), "load_batch", "left_anti").orderBy("load_batch").collect()]
+    for key in keys:
+        files = notes.where(F.col("load_batch") == key).select("file_name").distinct()
+        load_batch(spark, raw.join(files, "file_name", "left_semi"), tags, store, key, now, base)
+    fresh = raw.join(notes.select("file_name").distinct(), "file_name", "left_anti")
     key = batch_key(fresh.select("file_name").distinct())
-    if key is None:
-        return spark.createDataFrame([], STAGING)
-    current = store.read_staging(spark).where(F.col("load_batch") != key)
-    start = max(max_id(current, "tweet_id"), max_id(existing, "tweet_id") if existing is not None else 0)
-    rows, rejected = prepare_batch(fresh, tags, start, now)
-    write_batch(rows, rejected, store, key, fresh.select("file_name").distinct(), now)
-    return (spark.read.parquet(store.staging).where(F.col("load_batch") == key)
-            .select(*STAGING_COLUMNS))
+    if key is not None:
+        load_batch(spark, fresh, tags, store, key, now, base)
+        keys.append(key)
+    return store.read_staging(spark).where(F.col("load_batch").isin(keys) if keys else F.lit(False)).select(*STAGING_COLUMNS)

@@ -85,16 +85,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast-hint a join side only after checking its size.
-
-    Counts at most ``max_rows + 1`` rows; over the bound the plain DataFrame
-    is returned and Spark shuffles both sides instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_bounded(df: DataFrame, row_bound: int, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast-hint a join side whose row count is bounded by construction.
 

@@ -6,10 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.schemas import TABLES
 from postpulse.session import materialize
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # the folder Spark gives rows without a value
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,22 +32,17 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def create_table(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> None:
-    """Create an empty parquet table at ``path`` unless one is already there."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return
-    except Exception:  # an absent table cannot be read; create it
-        pass
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Any other trouble with the store is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def table_columns(df: DataFrame) -> list[tuple[str, str]]:
-    """Column names and Spark type names, as a table listing would show them."""
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table with its schema; no rows if nothing has been written there yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "created_date",
@@ -62,17 +60,24 @@ def rewrite_partitions(spark: SparkSession, path: str,
 
     The next state is checkpointed before the overwrite, so the job never
     reads the files it replaces; dynamic partition overwrite leaves every
-    other partition alone. Returns the partition values that the next state
-    left empty: overwrite cannot remove them, and only their owner should.
+    other partition alone. A partition that the next state leaves empty gets a
+    file without rows. Returns the values of those partitions.
     """
     table = spark.read.parquet(path)
-    values = [r[0] for r in table.where(F.coalesce(touches, F.lit(False)))
-              .select(partition_col).distinct().collect()]
+    hit = F.coalesce(touches, F.lit(False))
+    values = [r[0] for r in table.where(hit).select(partition_col).distinct().collect()]
     if not values:
         return []
-    affected = table.where(F.col(partition_col).isin(values))
-    nxt = materialize(next_state(affected))
+    known = [v for v in values if v is not None]
+    affected = F.col(partition_col).isin(known) if known else F.lit(False)
+    if None in values:
+        affected = affected | F.col(partition_col).isNull()
+    nxt = materialize(next_state(table.where(affected)))
     (nxt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     kept = {r[0] for r in nxt.select(partition_col).distinct().collect()}
-    return [v for v in values if v not in kept]
+    emptied = [v for v in values if v not in kept]
+    for value in emptied:
+        folder = NULL_PARTITION if value is None else value
+        nxt.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+    return emptied

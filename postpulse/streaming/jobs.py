@@ -15,13 +15,13 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from postpulse.functions.text import strip_edges
-from postpulse.operators.ingest import max_id
 from postpulse.operators.models import predict_batch
 from postpulse.operators.serving import normalize_requests, prediction_counters
-from postpulse.plans.ingest import StagingStore, prepare_batch
+from postpulse.plans.ingest import StagingStore, load_batch
 from postpulse.schemas import PREDICT_REQUESTS, RAW_POSTS, SCORING_LOG
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -38,42 +38,36 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 256) -> DataFrame:
+def _read_files(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    """A file stream that takes everything that has arrived, unless told to take less at a time."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed raw records (JSON lines carrying their file name) as a stream."""
-    return (spark.readStream.schema(RAW_POSTS).option("maxFilesPerTrigger", files_per_batch)
-            .json(landing_dir))
+    return _read_files(spark, RAW_POSTS, files_per_batch).json(landing_dir)
 
 
 def stream_ingest(spark: SparkSession, landing_dir: str, tags: DataFrame, store: StagingStore,
                   checkpoint: str, existing_max_id: int = 0, available_now: bool = True,
-                  files_per_batch: int = 256) -> StreamingQuery:
+                  files_per_batch: int | None = None) -> StreamingQuery:
     """Clean each newly landed file into staging (the batch ingest rules);
-    updated_at is the micro-batch's processing time."""
+    updated_at is the micro-batch's processing time. A file that lands again
+    under the same name adds nothing."""
     tags = tags.cache()
-    # Largest id written so far. Read from the table once per run (excluding
-    # the batch being replayed, if any), then carried from batch to batch.
-    last: dict[str, int] = {}
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        key = f"stream-{batch_id:09d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        if "max" not in last:
-            try:
-                current = spark.read.parquet(store.staging).where(F.col("load_batch") != key)
-                last["max"] = max(max_id(current, "tweet_id"), existing_max_id)
-            except Exception:  # staging is still empty
-                last["max"] = existing_max_id
-        rows, rejected = prepare_batch(batch, tags, last["max"], now)
-        _write_partition(rows, store.staging, "load_batch", key)
-        _write_partition(rejected, store.quarantine, "load_batch", key)
-        last["max"] = max(last["max"], max_id(rows, "tweet_id"))
+        load_batch(spark, batch.persist(), tags, store, f"stream-{batch_id:09d}", now, existing_max_id)
+        batch.unpersist()
 
     writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(load)
     return _run(writer, checkpoint, available_now)
 
 
 def stream_topic_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int = 256) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per landing hour and topic: records, records with text, and files.
 
     Each landing file is read once and whole, so per-batch partial counts
@@ -98,25 +92,27 @@ def topic_count_totals(spark: SparkSession, out_path: str) -> DataFrame:
                  F.sum("files").alias("files")))
 
 
-def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[], tuple[int, PipelineModel]],
+def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[], int],
+                 load: Callable[[int], PipelineModel],
                  log_path: str, checkpoint: str, available_now: bool = True,
-                 files_per_batch: int = 1) -> StreamingQuery:
+                 files_per_batch: int | None = None) -> StreamingQuery:
     """Score arriving requests with the current champion and append one log
     line per scored item or rejected request.
 
     ``champion()`` is asked at the start of every micro-batch for the current
-    (version, model); a newly registered champion is picked up by the next
-    batch. The model is reloaded only when the version changes.
+    version, so a newly registered one is picked up by the next batch.
+    ``load(version)`` is called only when the version has changed.
     """
-    cache: dict[str, object] = {}
+    models: dict[int, PipelineModel] = {}
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        version, model = champion()
-        if cache.get("version") != version:
-            cache.update(version=version, model=model)
+        version = champion()
+        if version not in models:
+            models.clear()
+            models[version] = load(version)
         items = normalize_requests(batch)
         ok = items.where(F.col("error").isNull())
-        scored = predict_batch(cache["model"], ok, "text").select(
+        scored = predict_batch(models[version], ok, "text").select(
             "request_id", "item_index", F.lit(version).cast("int").alias("model_version"),
             F.lit("success").alias("outcome"), F.col("label").alias("predicted_label"))
         rejected = items.where(F.col("error").isNotNull()).select(
@@ -125,21 +121,19 @@ def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[],
         lines = scored.unionByName(rejected).withColumn("logged_at", F.localtimestamp())
         _write_partition(lines, log_path, "batch", f"{batch_id:09d}")
 
-    stream = (spark.readStream.schema(PREDICT_REQUESTS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(requests_dir))
+    stream = _read_files(spark, PREDICT_REQUESTS, files_per_batch).parquet(requests_dir)
     return _run(stream.writeStream.foreachBatch(score), checkpoint, available_now)
 
 
 def stream_prediction_counters(spark: SparkSession, log_dir: str, out_path: str, checkpoint: str,
-                               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                               available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Served-item counters kept current from the scoring log as a stream.
 
     Lines shipped twice (equal but for log_id) are dropped by streaming
     dedup state, so copies in different micro-batches count once. After each
     batch the full counter table is rewritten from the aggregation state.
     """
-    stream = (spark.readStream.schema(SCORING_LOG).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(log_dir))
+    stream = _read_files(spark, SCORING_LOG, files_per_batch).parquet(log_dir)
     key = [c for c in SCORING_LOG.fieldNames() if c != "log_id"]
     counts = (stream.dropDuplicates(key).groupBy("model_version", "outcome", "predicted_label")
               .agg(F.count(F.lit(1)).alias("items")))

@@ -17,14 +17,16 @@ def _labelled(spark, sizes):
 
 def test_stratified_split_sizes(spark):
     sizes, train = {"A": 15, "B": 10, "C": 5}, {"A": 12, "B": 8, "C": 4}
-    out, report = D.stratified_split(_labelled(spark, sizes), "id", "label")
+    out, quotas = D.stratified_split(_labelled(spark, sizes), "id", "label")
     got = {r.label: r["count"] for r in out.where("split = 'train'").groupBy("label").count().collect()}
-    assert got == train == report.train_quota
+    assert got == train == {r["_s"]: r.train for r in quotas.collect()}
 
 
-def test_stratified_quota_remainders():
-    assert D.stratified_quotas({"A": 5, "B": 3, "C": 2}, 0.2) == {"A": 4, "B": 2, "C": 2}
-    assert D.stratified_quotas({"A": 15, "B": 10, "C": 5}, 0.2) == {"A": 12, "B": 8, "C": 4}
+def test_stratified_quota_remainders(spark):
+    for sizes, train in (({"A": 5, "B": 3, "C": 2}, {"A": 4, "B": 2, "C": 2}), ({"A": 15, "B": 10, "C": 5}, {"A": 12, "B": 8, "C": 4})):
+        n = sum(sizes.values())
+        quotas = D.stratified_quotas(spark.createDataFrame(list(sizes.items()), "_s string, size long"), n, n * 4 // 5)
+        assert {r["_s"]: r.train for r in quotas.collect()} == train
 
 
 def test_stratified_split_rejects_small_test_split(spark):
@@ -49,10 +51,16 @@ def test_random_split_sizes_and_partition_independence(spark):
 def test_label_map_standard_and_sorted(spark):
     std = spark.createDataFrame([("negative",), ("POSITIVE",), ("Neutral",)], "sentiment string")
     m = D.fit_label_map(std)
-    assert m.standard and [r[0] for r in std.select(m.column("sentiment")).collect()] == [0, 2, 1]
+    assert m.standard and [r.label_index for r in D.encode_labels(std, m).collect()] == [0, 2, 1]
     odd = spark.createDataFrame([("1",), ("2",), ("10",)], "sentiment string")
     m = D.fit_label_map(odd)
-    assert [r[0] for r in odd.select(m.column("sentiment")).collect()] == [0, 2, 1]
+    assert {r.sentiment: r.label_index for r in D.encode_labels(odd, m).collect()} == {"1": 0, "10": 1, "2": 2}
+
+
+def test_any_number_of_labels_is_encoded(spark):
+    labels = spark.range(10_001).selectExpr("cast(id as string) sentiment").repartition(5)
+    found = {r.sentiment: r.label_index for r in D.encode_labels(labels, D.fit_label_map(labels)).collect()}
+    assert found == {label: i for i, label in enumerate(sorted(map(str, range(10_001))))}
 
 
 def test_missing_labels_dropped(spark):

@@ -32,8 +32,9 @@ def test_rewrite_partitions_touches_only_matching_days(spark, scratch):
                                  TB.all_equal({"topic": "a"}))
     assert [str(v) for v in emptied] == ["2024-03-02"]
     left = sorted(r.tweet_id for r in spark.read.parquet(path).collect())
-    # Day 2024-03-02 was emptied; its stale file stays until its owner drops it.
-    assert left == [2, 3, 4]
+    assert left == [2, 4]  # day 2024-03-02 was emptied
+    rewrite_partitions(spark, path, lambda d: d.limit(0), F.lit(True))
+    assert spark.read.parquet(path).count() == 0
 
 
 def test_remote_labeller_labels_each_text_once(spark):

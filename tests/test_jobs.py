@@ -4,9 +4,11 @@ classifier beats the majority class, streams survive restarts."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import tables as TB
+from postpulse.operators.analytics import count_pending
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
 from postpulse.sources.files import land_by_file_name, read_csv, write_csv
@@ -28,6 +30,41 @@ def test_ingest_rerun_adds_nothing(spark, sf0001, scratch):
     assert staged.agg(F.min("tweet_id"), F.max("tweet_id")).first() == (1, first)
 
 
+def test_ingest_after_a_crash_and_with_new_files_adds_each_post_once(spark, sf0001, scratch, monkeypatch):
+    raw, tags = read_table(spark, sf0001, "raw_posts"), read_table(spark, sf0001, "topic_tags")
+    whole = PI.StagingStore(f"{scratch}/ws", f"{scratch}/wq", f"{scratch}/wl")
+    expected = PI.ingest_posts(spark, raw, tags, whole, NOW).count()
+    store = PI.StagingStore(f"{scratch}/s", f"{scratch}/q", f"{scratch}/l")
+    middle = raw.agg(F.expr("percentile(cast(regexp_extract(file_name, '([0-9]{8})_', 1) as int), 0.5)")).first()[0]
+    early = F.regexp_extract("file_name", "([0-9]{8})_", 1).cast("int") <= middle
+    with monkeypatch.context() as m:  # the run breaks off after writing, before it notes that it has finished
+        m.setattr(PI.StagingStore, "finished_batches", property(lambda self: "no-such-scheme://x"))
+        m.setattr(PI.StagingStore, "read_finished", lambda self, spark: spark.createDataFrame([], "load_batch string"))
+        with pytest.raises(Exception):
+            PI.ingest_posts(spark, raw.where(early), tags, store, NOW)
+    PI.ingest_posts(spark, raw, tags, store, NOW)
+    staged = spark.read.parquet(store.staging)
+    assert staged.count() == expected == staged.select("tweet_id").distinct().count()
+    # The stream goes on from the same notes: files that land again add nothing.
+    land_by_file_name(raw, f"{scratch}/landing")
+    jobs.stream_ingest(spark, f"{scratch}/landing", tags, store, f"{scratch}/ck").awaitTermination()
+    assert spark.read.parquet(store.staging).count() == expected
+
+
+def test_ingest_without_a_valid_row(spark, sf0001, scratch):
+    tags = read_table(spark, sf0001, "topic_tags")
+    raw = spark.createDataFrame([("raw/a/raw_20240301_10.json", "a post", "soon", "2024-03-01 10:00:00", "Topic")],
+                                "file_name string, text string, date_created string, date_scrape string, topic string")
+    store = PI.StagingStore(f"{scratch}/s", f"{scratch}/q", f"{scratch}/l")
+    assert PI.ingest_posts(spark, raw, tags, store, NOW).count() == 0
+    assert [r.date_created for r in spark.read.parquet(store.quarantine).collect()] == ["soon"]
+
+
+def test_nothing_pending_gives_a_total_of_zero(spark, sf0001):
+    staging = read_table(spark, sf0001, "staging_posts").limit(0)
+    assert [tuple(r) for r in count_pending(staging, NOW).collect()] == [(None, 0, None)]
+
+
 def test_retention_cutoff_is_inclusive(spark):
     rows = [(1, dt.datetime(2024, 3, 24, 23, 59, 59)), (2, dt.datetime(2024, 3, 25, 0, 0, 0))]
     staging = spark.createDataFrame(rows, "tweet_id long, created_at timestamp_ntz")

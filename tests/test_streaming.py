@@ -17,11 +17,17 @@ def test_stream_score_switches_champion_and_restarts_cleanly(spark, sf0001, scra
 
     def champion():
         calls.append(1)
-        # A new version is registered after the first micro-batch.
-        return (4 if len(calls) == 1 else 6), model
+        return 4 if len(calls) == 1 else 6  # a new version is registered after the first micro-batch
 
-    jobs.stream_score(spark, f"{scratch}/requests", champion, f"{scratch}/log",
-                      f"{scratch}/ck").awaitTermination()
+    loaded = []
+
+    def load(version):
+        loaded.append(version)
+        return model
+
+    jobs.stream_score(spark, f"{scratch}/requests", champion, load, f"{scratch}/log",
+                      f"{scratch}/ck", files_per_batch=1).awaitTermination()
+    assert loaded == [4, 6]
     log = spark.read.parquet(f"{scratch}/log")
     versions = {r.batch: {x.model_version for x in log.where(F.col("batch") == r.batch).collect()}
                 for r in log.select("batch").distinct().collect()}
@@ -30,6 +36,6 @@ def test_stream_score_switches_champion_and_restarts_cleanly(spark, sf0001, scra
     assert versions[first] == {4} and all(v == {6} for b, v in versions.items() if b != first)
     n = log.count()
     assert n == normalize_requests(requests).count()
-    jobs.stream_score(spark, f"{scratch}/requests", champion, f"{scratch}/log",
+    jobs.stream_score(spark, f"{scratch}/requests", champion, load, f"{scratch}/log",
                       f"{scratch}/ck").awaitTermination()
     assert spark.read.parquet(f"{scratch}/log").count() == n
