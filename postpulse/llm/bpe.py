@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
-CACHED_WORDS = 500_000   # per Python worker, about 100 MB
+CACHED_WORDS = 300_000   # per Python worker, about 60 MB
 CACHED_LENGTH = 48       # longer words are encoded anew each time
 
 
