@@ -31,20 +31,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
-CACHED_WORDS = 300_000   # per Python worker, about 60 MB
+CACHED_WORDS = 700_000   # per Python worker, about 140 MB
 CACHED_LENGTH = 48       # longer words are encoded anew each time
 
 
 class Words(dict):
     """Token ids (unsigned 32-bit, machine order) of words that follow a space, encoded when first seen."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
+    def __init__(self, encode_word: Callable[[str], bytes], limit: int):
         super().__init__()
+        self.limit = limit
         self.encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode_word(" " + word)
-        if len(word) <= CACHED_LENGTH and len(self) < CACHED_WORDS:
+        if len(word) <= CACHED_LENGTH and len(self) < self.limit:
             self[word] = ids
         return ids
 
@@ -62,7 +63,8 @@ class BytePairEncoder:
         self.token_bytes = {i: token for token, i in ranks.items()}
         self.pieces = regex.compile(split_pattern).findall
         self.automaton = ahocorasick.Automaton()
-        for token in self.rank:
+        # The automaton tries the branches of a node in the order they were added: common ones first.
+        for token in sorted(self.rank, key=lambda t: (len(t) == 1, self.rank[t])):
             if len(token) == 1 or len(self._parts(token)) == 2:  # else no merging ever makes it
                 self.automaton.add_word(token, (1 - len(token), token))
         self.automaton.make_automaton()
@@ -70,7 +72,7 @@ class BytePairEncoder:
         self.shorter = lru_cache(None)(self._shorter)
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.short_piece = lru_cache(1 << 17)(self.encode_piece)
-        self.words = Words(self.encode_word)
+        self.words = Words(self.encode_word, CACHED_WORDS)
 
     def _parts(self, token: str) -> list[str]:
         """What merging has left of the token's bytes just before the last merge."""
@@ -125,10 +127,10 @@ class BytePairEncoder:
         for end, (back, token) in self.automaton.iter(piece):
             longest[end + back] = token  # ends only grow, so the longest comes last
         path: list[str] = []
-        at, dead, token = 0, set(), longest[0]
+        at, dead, token, compatible = 0, set(), longest[0], self.compatible
         while at < len(piece):
             end = at + len(token)
-            if end not in dead and (not path or self.compatible(path[-1], token)):
+            if end not in dead and (not path or compatible(path[-1], token)):
                 path.append(token)
                 at, token = end, longest[end] if end < len(piece) else None
                 continue
@@ -142,7 +144,7 @@ class BytePairEncoder:
 
     def encode_word(self, word: str) -> bytes:
         ids: list[int] = []
-        for piece in self.pieces(word):
+        for piece in [word] if word[1:].isalpha() and word[0] == " " else self.pieces(word):
             encode = self.short_piece if len(piece) <= CACHED_LENGTH else self.encode_piece
             ids += encode(piece.encode("utf-8").decode("latin-1"))
         return array("I", ids).tobytes()

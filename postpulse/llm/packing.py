@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.bpe import SPLIT_PATTERN, Words
 
 SEQUENCE_TOKENS = 1024
+CACHED_WORDS = 300_000  # per Python worker, about 60 MB
 MODEL_WIDTH = 4096  # of the model to be trained; sets how much attention weighs against the rest
 SCHEMA = pa.schema({"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(),
                     "sequence_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary()})
@@ -28,7 +29,7 @@ class Tokenizer:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.words = Words(self.encode_word)
+        self.words = Words(self.encode_word, CACHED_WORDS)
 
     def encode_word(self, word: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
