@@ -45,7 +45,8 @@ def parse_raw_posts(raw: DataFrame) -> DataFrame:
     """Map raw records to staging columns with types and a load error.
 
     ``error`` names the first failing rule: null_text, bad_created_at,
-    bad_crawl_at, long_topic; null when the record can be loaded.
+    bad_crawl_at, long_topic; null when the record can be loaded. The times stay
+    as landed beside the parsed ones, so a rejected record can be repaired.
     """
     content = strip_edges("text")
     created = parse_exact_ts("date_created")
@@ -56,7 +57,7 @@ def parse_raw_posts(raw: DataFrame) -> DataFrame:
              .when(F.length("topic") > MAX_TOPIC_LENGTH, F.lit("long_topic")))
     return raw.select(
         "file_name", content.alias("content"), created.alias("created_at"),
-        crawl.alias("crawl_at"), "topic", error.alias("error"))
+        crawl.alias("crawl_at"), "topic", error.alias("error"), "date_created", "date_scrape")
 
 
 def tag_topics(raw: DataFrame, tags: DataFrame) -> DataFrame:

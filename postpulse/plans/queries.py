@@ -90,7 +90,7 @@ def parse_raw_posts(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "parsed")
     status = F.when(F.col("error").isNull(), F.lit("loadable")).otherwise(F.lit("quarantine"))
     parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).drop("status")
+    return spark.read.parquet(out).drop("status", "date_created", "date_scrape")
 
 
 def tag_topics(spark: SparkSession, root: str) -> DataFrame:

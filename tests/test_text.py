@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postpulse.functions.timefmt import parse_exact_ts
 from postpulse.functions import text as T
 
 GOLDEN = [
@@ -85,3 +86,10 @@ def test_cleaners_have_no_python_udf(spark, fn):
     df = spark.createDataFrame([("x",)], "t string").select(fn("t").alias("c"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_real_times_of_the_exact_form_parse(spark):
+    good = "2024-02-29 23:59:59"
+    odd = ["2024-02-29 23:59:60", good + "\n", " " + good, "2023-02-29 10:00:00", "2024-02-29T23:59:59", "", None]
+    rows = spark.createDataFrame([(t,) for t in [good, *odd]], "t string")
+    assert [str(r[0]) for r in rows.select(parse_exact_ts("t")).collect()] == [good] + ["None"] * len(odd)
