@@ -20,6 +20,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,7 +61,6 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
         self.rank = {token.decode("latin-1"): i for token, i in ranks.items()}
-        self.token_bytes = {i: token for token, i in ranks.items()}
         self.pieces = regex.compile(split_pattern).findall
         self.automaton = ahocorasick.Automaton()
         # The automaton tries the branches of a node in the order they were added: common ones first.
@@ -153,16 +153,24 @@ class BytePairEncoder:
         """Ids of a whole text as unsigned 32-bit numbers in the machine's byte order."""
         return self.words.encode(text)
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Token bytes and their ids. A rank file has one base64 token and its id per line."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
 
 
 @lru_cache(2)
 def load_encoder(rank_file: str) -> BytePairEncoder:
-    """One encoder for each Python worker. A rank file has one base64 token and its id per line."""
-    with open(rank_file, "rb") as lines:
-        return BytePairEncoder({base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)})
+    """One encoder for each Python worker."""
+    return BytePairEncoder(read_ranks(rank_file))
+
+
+@lru_cache(2)
+def load_token_bytes(rank_file: str) -> pa.Array:
+    """The bytes of every token at the place of its id; null where no token has the id."""
+    tokens = {i: token for token, i in read_ranks(rank_file).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
 def encode_text(text: Column, rank_file: str) -> Column:
@@ -181,6 +189,20 @@ def encode_text(text: Column, rank_file: str) -> Column:
     return encode(text)
 
 
+def decode_lists(lists: pa.Array, rank_file: str) -> pa.Array:
+    """The bytes that each list of ids stands for; a null list gives none."""
+    tokens = load_token_bytes(rank_file).take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("an id stands for no token")
+    if not len(tokens):
+        return pa.array([b""] * len(lists), pa.binary())
+    # The tokens' bytes already lie one after another; only the bounds between texts are new.
+    _, bounds, data = tokens.buffers()
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    ends = np.frombuffer(bounds, np.int64)[np.concatenate(([0], np.cumsum(lengths)))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+
+
 def decode_ids(ids: Column, rank_file: str) -> Column:
     """The bytes (binary) that a list of token ids stands for; null gives no bytes.
 
@@ -189,7 +211,6 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     """
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = load_encoder(rank_file)
-        return pa.array([encoder.decode(ids.as_py() or []) for ids in lists], pa.binary())
+        return decode_lists(lists, rank_file)
 
     return decode(ids)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.bpe import SPLIT_PATTERN, Words
+from postpulse.llm.bpe import SPLIT_PATTERN, Words, read_ranks
 
 SEQUENCE_TOKENS = 1024
 CACHED_WORDS = 300_000  # per Python worker, about 60 MB
@@ -26,9 +25,8 @@ class Tokenizer:
     """Ids of whole texts, with the words seen so far kept."""
 
     def __init__(self, rank_file: str):
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file),
+                                          special_tokens={})
         self.words = Words(self.encode_word, CACHED_WORDS)
 
     def encode_word(self, word: str) -> bytes:

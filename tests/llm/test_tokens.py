@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -36,10 +37,20 @@ def odd_texts(n):
 
 def test_encoding_equals_tiktoken_and_round_trips(rank_file, reference):
     encoder = bpe.load_encoder(rank_file)
-    for text in odd_texts(5000):
-        ids = np.frombuffer(encoder.encode(text), np.uint32).tolist()
-        assert ids == reference.encode_ordinary(text)
-        assert encoder.decode(ids) == text.encode()
+    texts = odd_texts(5000)
+    coded = [np.frombuffer(encoder.encode(text), np.uint32).tolist() for text in texts]
+    assert coded == reference.encode_ordinary_batch(texts)
+    lists = pa.array([None, *coded, []], pa.list_(pa.int32()))
+    whole = bpe.decode_lists(lists, rank_file).to_pylist()
+    assert whole == [b"", *(text.encode() for text in texts), b""]
+    assert bpe.decode_lists(lists[2:9], rank_file).to_pylist() == whole[2:9]
+    assert bpe.decode_lists(lists[:0], rank_file).to_pylist() == []
+
+
+@pytest.mark.parametrize("unknown", [-1, 10 ** 6, None])
+def test_ids_outside_the_vocabulary_are_an_error(rank_file, unknown):
+    with pytest.raises((ValueError, IndexError)):
+        bpe.decode_lists(pa.array([[5, unknown]], pa.list_(pa.int32())), rank_file)
 
 
 def test_encoding_columns(spark, rank_file, reference):
