@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 # The one accepted form of landed times.
 EXACT_TS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+ISO_TS = r"\A[0-9-]{10}T[0-9:]{8}Z\z"
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+ENGLISH_TS = (r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+              r" [0-9]{2} [0-9:]{8} \+0000 [0-9]{4}\z")
 LANDING_ZONE = "Asia/Bangkok"
 
 
@@ -33,6 +37,18 @@ def parse_exact_ts(c: Column | str) -> Column:
     return F.when(s.rlike(EXACT_TS), parsed)
 
 
+def exact_form(c: Column | str) -> Column:
+    """Rewrite the two other forms that crawlers land, ``2024-03-03T10:00:00Z``
+    and ``Sun Mar 03 10:00:00 +0000 2024``, as ``yyyy-MM-dd HH:mm:ss``. Any
+    other text stays as it is."""
+    s = _col(c)
+    month = F.lpad(((F.instr(F.lit(MONTHS), F.substring(s, 5, 3)) + 2) / 3).cast("int").cast("string"), 2, "0")
+    return (F.when(s.rlike(ISO_TS), F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8)))
+            .when(s.rlike(ENGLISH_TS), F.concat(F.substring(s, 27, 4), F.lit("-"), month, F.lit("-"),
+                                                F.substring(s, 9, 2), F.lit(" "), F.substring(s, 12, 8)))
+            .otherwise(s))
+
+
 def format_ts(c: Column | str) -> Column:
     """Write a timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

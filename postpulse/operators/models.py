@@ -145,11 +145,17 @@ def tokenize_fixed(df: DataFrame, tokenizer_path: str, text_col: str = "text",
             .withColumn("attention_mask", mask).drop("_ids", "_raw"))
 
 
-def champion_weights(versions: DataFrame, weights: DataFrame) -> DataFrame:
-    """Term weights of the champion (the greatest version with that alias), repeated terms added up."""
+def champion_version(versions: DataFrame) -> int:
+    """The greatest version with the alias champion; an error if there is none."""
     champion = versions.where("alias = 'champion'").agg(F.max("model_version")).first()[0]
     if champion is None:
         raise ValueError("no model version has the alias champion")
+    return champion
+
+
+def champion_weights(versions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Term weights of the champion, repeated terms added up."""
+    champion = champion_version(versions)
     sums = [F.sum(f"w_{name}").alias(name) for name in ("negative", "neutral", "positive")]
     return weights.where(F.col("model_version") == champion).groupBy("term").agg(*sums)
 

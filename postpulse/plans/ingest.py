@@ -22,18 +22,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from postpulse.functions.text import clean_standard
-from postpulse.functions.timefmt import parse_exact_ts, ts_lit
+from postpulse.functions.timefmt import exact_form, parse_exact_ts, ts_lit
 from postpulse.operators.ingest import (
     MAX_TOPIC_LENGTH, assign_ids, dedup_first_seen, max_id, tag_terms,
 )
 from postpulse.schemas import STAGING
 from postpulse.session import materialize
-from postpulse.sources.tables import read_or_empty
+from postpulse.sources.tables import path_exists, read_or_empty, rewrite_partitions
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -69,21 +69,22 @@ def validate_records(kept: DataFrame) -> DataFrame:
     return kept.withColumn("reason", reason)
 
 
-def to_staging_rows(staged: DataFrame) -> DataFrame:
+def to_staging_rows(staged: DataFrame, *keep: str) -> DataFrame:
     """Typed staging rows (no ids yet) from validated, cleaned records;
     records rejected or cleaned to nothing are left out."""
     return (staged.where(F.col("reason").isNull() & F.col("content").isNotNull())
-            .select("file_name", "topic", "content",
+            .select("file_name", "topic", "content", *keep,
                     parse_exact_ts("date_scrape").alias("crawl_at"),
                     parse_exact_ts("date_created").alias("created_at")))
 
 
-def with_defaults(rows: DataFrame, now: dt.datetime) -> DataFrame:
+def with_defaults(rows: DataFrame, now: dt.datetime, *more: Column) -> DataFrame:
+    """Staging rows with the values that the table gives to columns left out."""
     return rows.select(
         "tweet_id", "topic", "content", "crawl_at", "created_at",
         F.lit(None).cast("int").alias("predicted_sentiment"), ts_lit(now).alias("updated_at"),
         F.lit(False).alias("moved_to_product"), F.lit(None).cast("timestamp_ntz").alias("moved_at"),
-        F.lit(False).alias("processed_done"), F.lit(None).cast("timestamp_ntz").alias("processed_at"))
+        F.lit(False).alias("processed_done"), F.lit(None).cast("timestamp_ntz").alias("processed_at"), *more)
 
 
 def prepare_batch(raw: DataFrame, tags: DataFrame, start_after: int,
@@ -158,3 +159,33 @@ def ingest_posts(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: St
         load_batch(spark, fresh, tags, store, key, now, base)
         keys.append(key)
     return store.read_staging(spark).where(F.col("load_batch").isin(keys) if keys else F.lit(False)).select(*STAGING_COLUMNS)
+
+
+def replay_quarantine(spark: SparkSession, tags: DataFrame, store: StagingStore, now: dt.datetime,
+                      existing_max_id: int = 0) -> DataFrame:
+    """Load the quarantined records whose times can be read in another known form.
+
+    They are appended to staging and then taken out of quarantine; the rest
+    stay there as they landed. Returns the rows added. The partition they go to
+    is named after the records themselves, so a run after a crash between the
+    two steps replaces them instead of adding them twice.
+    """
+    if not path_exists(spark, store.quarantine):
+        return store.read_staging(spark).limit(0).select(*STAGING_COLUMNS)
+    repaired = {name: exact_form(name) for name in ("date_created", "date_scrape")}
+    content = clean_standard("text", tag_terms(tags))
+    loadable = (F.coalesce(F.length("topic") <= MAX_TOPIC_LENGTH, F.lit(True)) & content.isNotNull()
+                & parse_exact_ts(repaired["date_created"]).isNotNull() & parse_exact_ts(repaired["date_scrape"]).isNotNull())
+    records = materialize(spark.read.parquet(store.quarantine).where(loadable).withColumns(repaired)
+                          .withColumns({"content": content, "reason": F.lit(None).cast("string")}))
+    target = records.groupBy("load_batch").agg(F.concat(
+        "load_batch", F.lit("-replay-"), F.hex(F.bit_xor(F.xxhash64("file_name", "text")))).alias("target"))
+    targets = {r["load_batch"]: r["target"] for r in target.collect()}  # one for each batch with repaired records
+    if targets:
+        start = max(max_id(store.read_staging(spark), "tweet_id"), existing_max_id)
+        names = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
+        rows = assign_ids(to_staging_rows(records, "load_batch"), start, checkpoint=False)
+        (with_defaults(rows, now, names[F.col("load_batch")].alias("load_batch")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(store.staging))
+        rewrite_partitions(spark, store.quarantine, lambda df: df.where(~loadable), loadable, "load_batch")
+    return store.read_staging(spark).where(F.col("load_batch").isin(list(targets.values()))).select(*STAGING_COLUMNS)

@@ -136,6 +136,16 @@ def ingest_posts(spark: SparkSession, root: str, now: dt.datetime = NOW) -> Data
                            store, now, existing)
 
 
+def replay_quarantine(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Load the landed records, then those that quarantine holds only for the
+    form of their times; returns the rows that the second step added."""
+    base = scratch_dir(spark, "replay")
+    store = PI.StagingStore(f"{base}/staging", f"{base}/quarantine", f"{base}/loaded_files")
+    existing, tags = _t(spark, root, "staging_posts", ["tweet_id"]), _t(spark, root, "topic_tags")
+    PI.ingest_posts(spark, _text(spark, root, "raw_posts"), tags, store, now, existing)
+    return PI.replay_quarantine(spark, tags, store, now, I.max_id(existing, "tweet_id"))
+
+
 def top_per_hashtag(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return I.top_per_hashtag(_text(spark, root, "raw_posts", ["text"]), _t(spark, root, "topic_tags"), n)
 
@@ -202,10 +212,10 @@ def flag_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return TB.flag_mismatches(_t(spark, root, "staging_posts"), _t(spark, root, "product_posts"))
 
 
-def _own_partitioned_copy(spark: SparkSession, root: str, purpose: str) -> str:
-    """A staging table made by this run, partitioned by creation day."""
-    path = scratch_dir(spark, purpose)
-    write_partitioned(_t(spark, root, "staging_posts"), path)
+def _own_partitioned_copy(spark: SparkSession, root: str, table: str) -> str:
+    """A copy of a table made by this run, partitioned by creation day."""
+    path = scratch_dir(spark, table)
+    write_partitioned(_t(spark, root, table), path)
     return path
 
 
@@ -214,7 +224,7 @@ def delete_where(spark: SparkSession, root: str,
     """Delete matching staging rows by rewriting only the creation-day
     partitions that hold them."""
     cond = {"topic": "Cup Final", "moved_to_product": True} if conditions is None else conditions
-    path = _own_partitioned_copy(spark, root, "staging-delete")
+    path = _own_partitioned_copy(spark, root, "staging_posts")
     rewrite_partitions(spark, path, lambda df: TB.delete_where(df, cond), TB.all_equal(cond))
     return spark.read.parquet(path).select("tweet_id", "topic", "moved_to_product")
 
@@ -225,7 +235,7 @@ def update_where(spark: SparkSession, root: str, conditions: dict | None = None,
     partitions that hold them."""
     cond = {"topic": "Heat Wave", "processed_done": False} if conditions is None else conditions
     upd = {"processed_done": True} if updates is None else updates
-    path = _own_partitioned_copy(spark, root, "staging-update")
+    path = _own_partitioned_copy(spark, root, "staging_posts")
     rewrite_partitions(spark, path, lambda df: TB.update_where(df, cond, upd, now), TB.all_equal(cond))
     return spark.read.parquet(path).select("tweet_id", "topic", "processed_done", "updated_at")
 
@@ -436,6 +446,21 @@ def score_and_publish(spark: SparkSession, root: str, now: dt.datetime = NOW) ->
     return spark.read.parquet(f"{base}/product_new")
 
 
+def refresh_product(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Publish missing posts, rescore published ones and set the staging flags
+    in copies of both tables; returns the whole product table."""
+    weights = champion_weights(_t(spark, root, "model_versions"), _t(spark, root, "model_weights"))
+    staging, product = (_own_partitioned_copy(spark, root, name) for name in ("staging_posts", "product_posts"))
+    PM.refresh_product(spark, staging, product, weights, now)
+    return spark.read.parquet(product).select(*TB.PRODUCT_COLUMNS)
+
+
+def promote_model(spark: SparkSession, root: str, min_accuracy: float = 0.8) -> DataFrame:
+    """Judge the newest staged model version and store the next registry state."""
+    nxt = PM.promote_model(spark, _t(spark, root, "model_versions"), _pairs(spark, root), min_accuracy)
+    return _write_snapshot(spark, nxt, "model-versions")
+
+
 def model_cycle(spark: SparkSession, root: str) -> DataFrame:
     store = PM.ModelStore(scratch_dir(spark, "cycle"))
     return PM.model_cycle(spark, _t(spark, root, "model_versions"), _t(spark, root, "eval_scores"),

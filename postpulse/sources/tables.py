@@ -52,6 +52,29 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "created_da
      .partitionBy(partition_col).parquet(path))
 
 
+def _within(partition_col: str, values: list) -> Column:
+    """Whether a row lies in one of the listed partitions, null among them."""
+    known = [v for v in values if v is not None]
+    inside = F.col(partition_col).isin(known) if known else F.lit(False)
+    return inside | F.col(partition_col).isNull() if None in values else inside
+
+
+def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, key: str,
+                partition_col: str = "created_date", source_col: str = "created_at") -> None:
+    """Put ``rows`` into a table partitioned by the day of ``source_col``, in
+    place of those with the same ``key``, whose day must be the same.
+
+    Only the days that ``rows`` touch are rewritten. Doing it again with the
+    same rows changes nothing.
+    """
+    rows = materialize(rows.withColumn(partition_col, F.to_date(source_col)))
+    days = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    if days:
+        others = spark.read.parquet(path).where(_within(partition_col, days)).join(rows.select(key), key, "left_anti")
+        (materialize(others.unionByName(rows)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+
+
 def rewrite_partitions(spark: SparkSession, path: str,
                        next_state: Callable[[DataFrame], DataFrame], touches: Column,
                        partition_col: str = "created_date") -> list:
@@ -68,11 +91,7 @@ def rewrite_partitions(spark: SparkSession, path: str,
     values = [r[0] for r in table.where(hit).select(partition_col).distinct().collect()]
     if not values:
         return []
-    known = [v for v in values if v is not None]
-    affected = F.col(partition_col).isin(known) if known else F.lit(False)
-    if None in values:
-        affected = affected | F.col(partition_col).isNull()
-    nxt = materialize(next_state(table.where(affected)))
+    nxt = materialize(next_state(table.where(_within(partition_col, values))))
     (nxt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     kept = {r[0] for r in nxt.select(partition_col).distinct().collect()}

@@ -10,19 +10,24 @@ restart replaces its earlier attempt: restarts never duplicate rows.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from postpulse.functions.labels import label_name
 from postpulse.functions.text import strip_edges
-from postpulse.operators.models import predict_batch
+from postpulse.functions.timefmt import ts_lit
+from postpulse.operators.ingest import assign_ids, max_id
+from postpulse.operators.models import champion_version, champion_weights, predict_batch, predict_by_weights
 from postpulse.operators.serving import normalize_requests, prediction_counters
 from postpulse.plans.ingest import StagingStore, load_batch
 from postpulse.schemas import PREDICT_REQUESTS, RAW_POSTS, SCORING_LOG
+from postpulse.sources.tables import read_or_empty
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -125,6 +130,34 @@ def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[],
     return _run(stream.writeStream.foreachBatch(score), checkpoint, available_now)
 
 
+def stream_score_by_weights(spark: SparkSession, requests_dir: str, versions: Callable[[], DataFrame],
+                            weights: Callable[[], DataFrame], log_path: str, checkpoint: str,
+                            available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Score arriving requests with the champion's term weights and append to
+    the scoring log, with the time that each micro-batch took.
+
+    ``versions()`` and ``weights()`` read the model registry anew for every
+    micro-batch, so a new champion is used from the next one on.
+    """
+    def score(batch: DataFrame, batch_id: int) -> None:
+        key = f"{batch_id:09d}"
+        log = read_or_empty(spark, log_path, StructType([*SCORING_LOG.fields]).add("batch", StringType()))
+        start = max_id(log.where(F.col("batch") != key), "log_id")
+        began = time.monotonic()
+        registry = versions()
+        items = normalize_requests(batch).withColumn("item", F.struct("request_id", "item_index"))
+        classes = predict_by_weights(items.where("error is null"), champion_weights(registry, weights()), "item", "text")
+        lines = assign_ids(items.select("item", "error").join(classes, "item", "left").select(
+            "item.*", F.lit(champion_version(registry)).cast("int").alias("model_version"),
+            F.when(F.col("error").isNull(), "success").otherwise("error").alias("outcome"),
+            label_name("prediction").alias("predicted_label")), start, "log_id")  # stored, so scoring is over
+        took, now = time.monotonic() - began, dt.datetime.now(dt.timezone.utc)
+        _write_partition(lines.withColumns({"duration_s": F.lit(took), "logged_at": ts_lit(now)}), log_path, "batch", key)
+
+    stream = _read_files(spark, PREDICT_REQUESTS, files_per_batch).parquet(requests_dir)
+    return _run(stream.writeStream.foreachBatch(score), checkpoint, available_now)
+
+
 def stream_prediction_counters(spark: SparkSession, log_dir: str, out_path: str, checkpoint: str,
                                available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Served-item counters kept current from the scoring log as a stream.
