@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -23,12 +24,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr br img".split())
 CONTAINERS = frozenset("article main section div td body".split())
-NEVER_CONTENT = frozenset("head title script style noscript template iframe object svg math canvas nav footer aside form "
+NEVER_CONTENT = frozenset("head title script style noscript template iframe object svg math canvas nav footer aside "
                           "button select option textarea dialog menu".split())
-NEVER_CONTENT_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|banner|promo|sidebar|side-bar|comments?|respond|"
-    r"disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"header|masthead|footer|social|share|sharing|related|recommended|widget)(?:$|[\s_-])")
+COMMENT_NAMES = frozenset("comment comments comment-body comment-list comments-area comments-section respond disqus "
+                          "disqus_thread".split())
+NEVER_CONTENT_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads ad-box ad-banner ad-container advert adverts advertisement advertising sponsor sponsored banner promo sidebar "
+    "side-bar cookie cookies cookie-bar cookie-banner cookie-consent cookie-notice consent notice alert popup modal newsletter "
+    "newsletter-signup subscribe menu main-menu nav navbar main-nav navigation breadcrumb breadcrumbs header site-header "
+    "masthead footer site-footer social social-share share share-buttons sharing related related-articles related-posts "
+    "recommended widget widget-area".split())
+NAMED_BY_HEADING = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids are often made from the heading's words
 NEVER_CONTENT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 SIGMA = 1.5          # lines that smoothing reaches
 MOST_OF_CONTENT = 0.9
@@ -38,20 +44,25 @@ MOST_OF_CONTENT = 0.9
 class Line:
     text: str
     tags: int                    # met since the line before
-    inside: tuple[int, ...]      # elements around it that can bound the content, outermost first
+    inside: tuple[int, ...]      # marked elements and those that can bound the content, outermost first
     link_share: float
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page, without those in elements that never hold content."""
+    """Collects the lines of a page, without those in elements that never hold content.
+
+    A block that only its name or a form tag speaks against is marked, as it can
+    still turn out to be a wrapper of the content.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, number if it can bound the content
+        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, number if marked or a possible bound
         self.text: list[str] = []
         self.tags = self.seen = self.hidden = self.links = self.linked = 0
-        self.articles: set[int] = set()
+        self.articles: dict[int, str] = {}  # number and tag of each article and main
+        self.marked: set[int] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -64,12 +75,18 @@ class _Lines(HTMLParser):
                            "dt": ("dt", "dd"), "dd": ("dt", "dd")}.get(tag, ()) + ("p",):
                 self._close(closed, within=CONTAINERS - {closed} | {"ul", "ol", "table", "dl"})
         self.seen += 1
-        if tag in ("article", "main"):
-            self.articles.add(self.seen)
-        hidden = self._never_content(tag, dict(attrs))
+        named, hidden = self._badly_named(tag, dict(attrs)), self._never_content(tag, dict(attrs))
+        if named and tag in INLINE:
+            named, hidden = False, True
+        article = tag in ("article", "main") and not named
+        if named:
+            self.marked.add(self.seen)
+        elif article:
+            self.articles[self.seen] = tag
+            self.marked.difference_update(number for *_, number in self.open)
         self.hidden += hidden
         self.links += tag == "a"
-        self.open.append((tag, hidden, self.seen if tag in CONTAINERS else 0))
+        self.open.append((tag, hidden, self.seen if named or tag in CONTAINERS else 0))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -84,14 +101,27 @@ class _Lines(HTMLParser):
         else:
             self.end_line()
 
+    def _in_article(self) -> bool:
+        return any(t in ("article", "main") for t, *_ in self.open)
+
     def _never_content(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "article", "main"):
-            named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-            return tag == "article" and bool(re.search(r"(?i)\bcomment", named))
+            return False
         if tag == "header":  # the page's own; an article's holds its title
-            return not any(t in ("article", "main") for t, *_ in self.open)
-        return (tag in NEVER_CONTENT or "hidden" in attrs or (attrs.get("role") or "").lower() in NEVER_CONTENT_ROLES
-                or any(NEVER_CONTENT_NAMES.search(attrs.get(name) or "") for name in ("class", "id")))
+            return not self._in_article()
+        return tag in NEVER_CONTENT or "hidden" in attrs or (attrs.get("role") or "").lower() in NEVER_CONTENT_ROLES
+
+    def _badly_named(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether a whole class or id, or a form tag, says that this is no content."""
+        names = set((attrs.get("class") or "").lower().split())
+        if tag in ("html", "body", "main", "header"):
+            return False
+        if tag == "article":
+            return not names.isdisjoint(COMMENT_NAMES)
+        if tag not in NAMED_BY_HEADING and "section" not in names:
+            names.add((attrs.get("id") or "").lower())
+        bad = names & NEVER_CONTENT_NAMES
+        return tag == "form" or bool(bad - {"header"} if bad and self._in_article() else bad)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -142,6 +172,22 @@ def content_lines(lines: list[Line]) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def without_marked(lines: list[Line], articles: dict[int, str], marked: set[int]) -> list[Line]:
+    """Leave out the lines in marked elements, save those that hold most of the
+    page's content: of its articles, else of its main, else of all text."""
+    if not marked:
+        return lines
+    content = next((found for tag in ("article", "main")
+                    if (found := [line for line in lines if any(articles.get(n) == tag for n in line.inside)])), lines)
+    held: Counter[int] = Counter()
+    for line in content:
+        for number in marked.intersection(line.inside):
+            held[number] += len(line.text)
+    half = sum(len(line.text) for line in content) / 2
+    hidden = {number for number in marked if held[number] <= half}
+    return [line for line in lines if hidden.isdisjoint(line.inside)]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text joined by blank lines; empty if there is none."""
     html = html or ""
@@ -153,7 +199,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = without_marked(parser.lines, parser.articles, parser.marked)
     if not lines:
         return ""
     content = content_lines(lines)

@@ -68,6 +68,27 @@ def test_main_text_leaves_out_what_is_around_it(page):
     assert html_text.main_text(page) == "\n\n".join(STORY)
 
 
+LONG = "<p>" + "One of the many sentences of a long paragraph stands here. " * 5 + "</p>"
+
+
+@pytest.mark.parametrize("page, kept", [
+    (f'<div class="content has-sidebar"><article><h1>Title</h1>{LONG}</article></div>', "Title"),
+    (f'<div id="page" class="no-sidebar"><p>Lead</p>{LONG}</div>', "Lead"),
+    (f'<div class="widget"><main><h1>Title</h1>{LONG}</main></div>', "Title"),
+    (f'<form id="all"><div class="notice"><h1>Title</h1>{LONG}</div></form>', "Title"),
+    (f'<article class="post no-comments">{LONG}<section id="related-work"><p>Earlier work</p></section></article>', "Earlier work"),
+    (f'<article>{LONG}<section id="sharing"><h2>Sharing</h2></section><h2 id="header-files">Header files</h2></article>', "Sharing\n\nHeader files"),
+])
+def test_names_never_hide_the_content(page, kept):
+    text = html_text.main_text(page)
+    assert kept in text and "many sentences" in text
+
+
+def test_a_long_discussion_does_not_replace_a_short_article():
+    page = f'<main><article><h1>Title</h1><p>Short.</p></article><div id="comments">{LONG * 9}</div></main>'
+    assert html_text.main_text(page) == "Title\n\nShort."
+
+
 def test_main_text_of_odd_pages():
     assert [html_text.main_text(x) for x in (None, "", " \n", "<p></p>", "<nav>a</nav>")] == [""] * 5
     assert html_text.main_text("just text") == "just text"
