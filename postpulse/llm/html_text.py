@@ -2,9 +2,10 @@
 
 The standard library's parser streams its events. Each block of text becomes a
 line with the number of tags met on the way to it. The ratios of all lines are
-smoothed with a Gaussian and split into two clusters; the runs of lines in the
-upper one show where the content is, and the element around them gives its
-bounds, so that short paragraphs between long ones stay.
+smoothed with a Gaussian and split into two clusters; the lines in the upper one
+show where the content is. An article or main element that holds nearly all of
+it bounds the text. On other pages titles and short paragraphs stay as well, and
+only lines of links outside the upper cluster go.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ MOST_OF_CONTENT = 0.9
 class Line:
     text: str
     tags: int                    # met since the line before
-    inside: tuple[int, ...]      # marked elements and those that can bound the content, outermost first
+    inside: tuple[int, ...]      # articles and marked elements around it, outermost first
     link_share: float
 
 
@@ -58,7 +59,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, number if marked or a possible bound
+        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, number if an article or marked
         self.text: list[str] = []
         self.tags = self.seen = self.hidden = self.links = self.linked = 0
         self.articles: dict[int, str] = {}  # number and tag of each article and main
@@ -86,7 +87,7 @@ class _Lines(HTMLParser):
             self.marked.difference_update(number for *_, number in self.open)
         self.hidden += hidden
         self.links += tag == "a"
-        self.open.append((tag, hidden, self.seen if named or tag in CONTAINERS else 0))
+        self.open.append((tag, hidden, self.seen if named or article else 0))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -204,19 +205,14 @@ def main_text(html: str | None) -> str:
         return ""
     content = content_lines(lines)
     size = np.array([len(line.text) for line in lines]) * content
-    bounds: tuple[int, ...] = ()
-    while not (bounds and bounds[-1] in parser.articles):
-        depth, inner = len(bounds), {}
-        for line, n in zip(lines, size):
-            if len(line.inside) > depth and line.inside[:depth] == bounds:
-                inner[line.inside[depth]] = inner.get(line.inside[depth], 0) + n
-        best = max(inner, key=inner.get, default=0)
-        if not best or inner[best] < MOST_OF_CONTENT * size.sum():
-            break
-        bounds += (best,)
-    in_article = bool(bounds) and bounds[-1] in parser.articles
-    return "\n\n".join(line.text for line, fit in zip(lines, content)
-                       if line.inside[:len(bounds)] == bounds and (in_article or fit or line.link_share < 0.5))
+    held: Counter[int] = Counter()
+    for line, n in zip(lines, size):
+        for number in line.inside:
+            held[number] += n
+    bound = next((number for number in parser.articles if held[number] >= MOST_OF_CONTENT * size.sum()), None)
+    if bound is not None:
+        return "\n\n".join(line.text for line in lines if bound in line.inside)
+    return "\n\n".join(line.text for line, fit in zip(lines, content) if fit or line.link_share < 0.5)
 
 
 def extract_main_text(html: Column) -> Column:

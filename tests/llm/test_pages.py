@@ -89,6 +89,11 @@ def test_a_long_discussion_does_not_replace_a_short_article():
     assert html_text.main_text(page) == "Title\n\nShort."
 
 
+def test_title_and_lead_beside_the_longest_block_stay():
+    page = f"<body><ul><li><a href=/a>Home</a></ul><div class=post><h1>Title</h1><p>Lead</p><div class=entry>{LONG * 20}</div></div>"
+    assert html_text.main_text(page).startswith("Title\n\nLead\n\nOne of") and html_text.main_text(page).count("\n\n") == 21
+
+
 def test_main_text_of_odd_pages():
     assert [html_text.main_text(x) for x in (None, "", " \n", "<p></p>", "<nav>a</nav>")] == [""] * 5
     assert html_text.main_text("just text") == "just text"
