@@ -37,6 +37,7 @@ NEVER_CONTENT_NAMES = COMMENT_NAMES | frozenset(
     "recommended widget widget-area".split())
 NAMED_BY_HEADING = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids are often made from the heading's words
 NEVER_CONTENT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
+CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^<]*\Z")
 SIGMA = 1.5          # lines that smoothing reaches
 MOST_OF_CONTENT = 0.9
 
@@ -147,6 +148,12 @@ class _Lines(HTMLParser):
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
+    def drop_cut_off_tail(self) -> None:
+        """Forget a comment or tag that the page ends in, but not text after a tag with a broken quote."""
+        rest = self.rawdata  # what the parser couldn't finish
+        if not self.cdata_elem and (rest.startswith("<!--") or CUT_OFF_TAG.match(rest)):
+            self.rawdata = ""
+
     def end_line(self) -> None:
         if self.text:
             raw = "".join(self.text)
@@ -191,13 +198,9 @@ def without_marked(lines: list[Line], articles: dict[int, str], marked: set[int]
 
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text joined by blank lines; empty if there is none."""
-    html = html or ""
-    for opening, closing in (("<!--", "-->"), ("<", ">")):  # a page can be cut off in a comment or tag
-        at = html.rfind(opening)
-        if at >= 0 and html.find(closing, at) < 0 and html[at + 1:at + 2].strip(" 0123456789="):
-            html = html[:at]
     parser = _Lines()
-    parser.feed(html)
+    parser.feed(html or "")
+    parser.drop_cut_off_tail()
     parser.close()
     parser.end_line()
     lines = without_marked(parser.lines, parser.articles, parser.marked)

@@ -94,6 +94,12 @@ def test_title_and_lead_beside_the_longest_block_stay():
     assert html_text.main_text(page).startswith("Title\n\nLead\n\nOne of") and html_text.main_text(page).count("\n\n") == 21
 
 
+@pytest.mark.parametrize("head", ['<script>var a = "<!--";</script>', "<script><!-- run();</script>", '<meta name="x" content="<!--">'])
+def test_comment_marks_in_scripts_and_attributes_cut_nothing(head):
+    assert html_text.main_text(f"<head>{head}</head><article><p>One two three.</p><p>Four.</p></article>") == "One two three.\n\nFour."
+    assert html_text.main_text(f"<head>{head}</head><article><p>One two three.</p><a title='cut > of") == "One two three."
+
+
 def test_main_text_of_odd_pages():
     assert [html_text.main_text(x) for x in (None, "", " \n", "<p></p>", "<nav>a</nav>")] == [""] * 5
     assert html_text.main_text("just text") == "just text"
