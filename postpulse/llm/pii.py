@@ -28,19 +28,25 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # a run of digits that fails once fails from every digit
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORTH_A_LOOK = re.compile(r"[0-9@]|[(\[]at[)\]]")
+WORTH_A_LOOK = re.compile(r"(?i)[0-9@]|[(\[]at[)\]]|[0-9a-f]::[0-9a-f]")
 
+HEX = "[0-9A-Fa-f]{1,4}"
 PROPOSALS = (
-    ("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{2,63}){1,5}")),
-    ("ip", re.compile(r"(?<![\w.:])(?:[0-9A-Fa-f]{1,4}:){3,7}:?[0-9A-Fa-f]{1,4}(?![\w:])")),
+    ("email", re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{2,63}){1,5}")),
+    ("ip", re.compile(rf"(?<![\w.:])(?:(?:{HEX}:){{3,7}}{HEX}|(?:{HEX}:){{1,7}}(?::{HEX}){{1,6}}|(?:{HEX}:){{1,7}}:|:(?::{HEX}){{1,7}})(?![\w:])")),
     ("card", re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){3}(?![\w.])")),
     ("phone", re.compile(r"(?<![\w.+(])(?:00[0-9]{1,3}[ ./-])?\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ ./-][0-9]{3,4}(?![\w-]|\.[0-9])")),
+    # area code and number, pairs of digits, and digits alone
+    ("phone", re.compile(r"(?<![\w.+(])(?:\(0[0-9]{1,4}\)|0[0-9]{1,4})(?: ?[/-] ?| )[0-9]{4,9}(?![\w-]|[ .][0-9])")),
+    ("phone", re.compile(r"(?<![\w.+(])[0-9]{2,5}(?: ?/ ?|[ .-])[0-9]{2}(?:[ .-][0-9]{2}){2,3}(?![\w-]|[ .][0-9])")),
+    ("phone", re.compile(r"(?<![\w.+(/-])[0-9]{9,12}(?![\w/-]|[ .][0-9])")),
 )
 CUES = {
     "email": re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|reach)\W+(?:\w+\W+){0,2}$"),
     "ip": re.compile(r"(?i)\b(?:ip|host|server|address|from|client)\W+(?:\w+\W+){0,2}$"),
     "card": re.compile(r"(?i)\b(?:card|visa|credit|debit|mastercard|pay)\W+(?:\w+\W+){0,2}$"),
-    "phone": re.compile(r"(?i)\b(?:phone|tel|call|fax|mobile|cell|ring)\W+(?:\w+\W+){0,2}$"),
+    "phone": re.compile(r"(?i)\b(?:(?:tele)?phone|tel|call|fax|mobile|cell|ring|telefon|handy|mobil|anruf|téléphone|appelez|portable|"
+                        r"teléfono|móvil|llame)\W+(?:\w+\W+){0,2}$"),
 }
 OTHER_NUMBER = re.compile(r"(?i)\b(?:order|invoice|isbn|version|part|serial|ref|no|id|item|pages?|section)\W+(?:\w+\W+){0,1}$")
 
@@ -97,7 +103,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, list[float]]]:
                     KINDS.index(kind), len(span), len(digits), len(marks), len(set(marks)), "(" in span, "@" in span,
                     bool(digits) and luhn(digits), sum(c.isalpha() for c in span), "/" in span, "." in span,
                     bool(CUES[kind].search(before)), bool(OTHER_NUMBER.search(before)),
-                    before[-1:].isspace() or not before, text[m.end():m.end() + 1].isspace())]
+                    before[-1:].isspace() or not before, text[m.end():m.end() + 1].isspace(),
+                    span.lstrip("(").startswith("0"), "::" in span, max(map(len, re.findall("[0-9]+", span)), default=0))]
 
 
 def training_examples(texts: int = TRAINING_TEXTS, seed: int = 7) -> list[tuple[int, str, list[float], float]]:
@@ -124,22 +131,37 @@ def training_examples(texts: int = TRAINING_TEXTS, seed: int = 7) -> list[tuple[
     def phone() -> str:
         sep = r.choice(" .-")
         return r.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}{sep}{digits(3)}{sep}{digits(4)}",
-                         f"00{digits(2)} {digits(3)} {digits(3)} {digits(4)}"])
+                         f"00{digits(2)} {digits(3)} {digits(3)} {digits(4)}", national(), national(), national()])
+
+    def national() -> str:
+        area, sep = f"0{digits(r.randint(1, 4))}", r.choice(" .-")
+        return r.choice([f"{area}{r.choice([' ', '/', '-', ' / '])}{digits(r.randint(5, 8))}", f"({area}) {digits(r.randint(5, 8))}",
+                         sep.join(["0" + digits(1), *(digits(2) for _ in range(4))]),
+                         sep.join([digits(3), *(digits(2) for _ in range(3))]), digits(r.randint(9, 10)), f"0{digits(r.randint(9, 10))}"])
+
+    def ip() -> str:
+        groups = [f"{r.randrange(1, 65536) >> r.choice([0, 0, 4, 8, 12]) or 1:x}" for _ in range(8)]
+        head = r.choice(["fe80", "2001:db8", f"2{digits(3)}:{groups[0]}", f"fd{r.randrange(256):02x}:{groups[0]}:{groups[1]}"])
+        return r.choice([":".join(f"{r.randrange(4096, 65536):x}" for _ in range(8)),
+                         f"{head}::{':'.join(groups[2:2 + r.randint(1, 4)])}", f"{head}::{r.randint(1, 99)}"])
 
     def email() -> str:
         at, dot = r.choice([("(at)", "."), ("[at]", "[dot]"), (" (at) ", " (dot) "), (" @ ", ".")])
-        return f"{word()}{at}{word()}{dot}{r.choice(['com', 'org', 'net', 'de'])}"
+        at, dot = r.choice([(at, dot), (at, dot), (at.upper(), dot.upper())])
+        return f"{word()}{at}{word()}{dot}{r.choice(['com', 'org', 'net', 'de', 'fr', 'es'])}"
 
     personal = {
         "email": (email, ["mail", "e-mail me at", "contact", "write to"]),
-        "ip": (lambda: ":".join(f"{r.randrange(4096, 65536):x}" for _ in range(8)), ["ip", "host", "from server"]),
+        "ip": (ip, ["ip", "host", "from server"]),
         "card": (lambda: card(True), ["card", "my visa", "credit card number"]),
-        "phone": (phone, ["phone", "tel.", "call", "call me on", "fax"]),
+        "phone": (phone, ["phone", "tel.", "call", "call me on", "fax", "Telefon", "Handy:", "téléphone :", "teléfono", "móvil"]),
     }
     other = [lambda: card(False), lambda: f"{digits(4)}-{digits(4)}-{digits(4)}-{digits(4)}",
              lambda: f"{digits(3)}-{digits(3)}-{digits(4)}", lambda: f"{digits(2)}/{digits(3)}/{digits(3)}",
              lambda: f"{digits(4)} {digits(4)} {digits(4)}", lambda: f"({digits(3)}) {digits(3)} {digits(3)}",
-             lambda: ":".join(digits(2) for _ in range(r.randint(4, 6))), lambda: f"{word()} @ {word()}. {word()}"]
+             lambda: ":".join(digits(2) for _ in range(r.randint(4, 6))), lambda: f"{word()} @ {word()}. {word()}",
+             lambda: digits(r.randint(9, 12)), lambda: f"0{digits(3)} {digits(6)}", lambda: " ".join(digits(2) for _ in range(5)),
+             lambda: "::".join("".join(r.choices("abcdef", k=r.randint(1, 4))) for _ in range(2)), lambda: f"{digits(2)}::{digits(2)}"]
     found = []
     for i in range(texts):
         kind = r.choice(KINDS)

@@ -124,6 +124,20 @@ def test_judge_adds_loose_forms_and_leaves_plain_numbers(judge):
         ("phone", "(017) 555-7713", False), ("email", "jane(at)example.org", False)]
 
 
+@pytest.mark.parametrize("cue, value, kind", [  # all values are made up for the test
+    ("from server", "2001:db8::1", "ip"), ("the host", "fe80::1", "ip"), ("ip", "fd12:3456:789a::42", "ip"),
+    ("Telefon", "030 12345678", "phone"), ("téléphone :", "01 23 45 67 89", "phone"), ("call me on", "5551234567", "phone"),
+    ("teléfono", "912 34 56 78", "phone"), ("Handy:", "0171/1234567", "phone"),
+    ("write to", "jane(AT)example.org", "email"), ("contact", "jane [AT] example [DOT] org", "email")])
+def test_judge_finds_short_addresses_and_national_numbers(judge, cue, value, kind):
+    text = f"some words and {cue} {value}, then more"
+    assert [(k, text[a:b]) for k, a, b, _ in judge.spans(text)] == [(kind, value)]
+
+
+def test_judge_leaves_numbers_and_names_that_look_alike(judge):
+    assert judge.spans("order 5551234567, invoice 0301 234567, pages 01 23 45 67 89, item abc::def and version 10::20 of it") == []
+
+
 def test_personal_data_columns(spark, judge):
     rows = spark.createDataFrame([(1, "x 10.0.0.1 y b@c.de"), (2, None), (3, ""), (4, "+4111111111111111!")], "doc_id long, text string")
     got = {r.doc_id: r for r in rows.select("doc_id", pii.find_personal_data(F.col("text"), judge).alias("s"),
