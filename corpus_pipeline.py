@@ -15,27 +15,41 @@ from postpulse.llm.store import broadcast_if_small, stored
 from postpulse.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with ``row_key``, the file and row where each is stored, as ids
+    can be null or repeated. What isn't a plain stored table is stored first."""
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = stored(docs, "documents")
+    return docs.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                     F.col("_metadata.row_index").alias("row")).alias("row_key"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the dropped ones; those without an id stay."""
-    dropped = stored(dropped.select("doc_id"), "dropped-documents")
-    return docs.join(broadcast_if_small(dropped, F.lit(8)), "doc_id", "left_anti").select(docs.columns)
+    """Keyed documents whose row isn't among the dropped ones, without the key."""
+    dropped = stored(dropped.select("row_key"), "dropped-documents")
+    return docs.join(broadcast_if_small(dropped, F.lit(16)), "row_key", "left_anti").drop("row_key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    judged = quality.judge_quality(docs, read_table(spark, sf_dir, "labels"))
+    docs = _keyed(docs)
+    judged = quality.judge_quality(docs, read_table(spark, sf_dir, "labels"), carried=["row_key"])
     return _without(docs, judged.where("not keep"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of equal texts."""
-    found = radix_dedup.find_exact_copies(docs)
-    return found.where(F.col("doc_id").eqNullSafe(F.col("copy_keep"))).select(docs.columns)
+    """Keep one row of each group of equal texts, one with the largest id."""
+    ranked = _keyed(docs).withColumn("row_key", F.struct("doc_id", "row_key"))
+    found = radix_dedup.find_exact_copies(ranked, "row_key")
+    return found.where(F.col("row_key") == F.col("copy_keep")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Keep one row of each group of near copies, one with the smallest id; null ids come last."""
+    docs = _keyed(docs)
+    ranked = docs.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key").alias("rank"))
+    groups = simhash.near_duplicate_groups(ranked, "rank")
+    return _without(docs, groups.where("rank != component_id").select("rank.row_key"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ with few documents counts as an average one. Text and section together decide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -62,9 +64,11 @@ def _strength(groups: DataFrame, prior: Column) -> float:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  site_col: str = "source", section_col: str = "lang", label_col: str = "quality") -> DataFrame:
+                  site_col: str = "source", section_col: str = "lang", label_col: str = "quality",
+                  carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: its id, ``evidence`` (of the text alone),
-    ``site_quality``, ``section_quality``, ``quality`` and ``keep``.
+    ``site_quality``, ``section_quality``, ``quality`` and ``keep``, then the
+    ``carried`` columns of ``docs``.
 
     All but ``keep`` are chances that the document is good; ``keep`` is whether
     ``quality`` is at least a half. A document's own evidence is left out of
@@ -76,11 +80,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     features = stored(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"),
         F.coalesce(F.col(section_col).cast("string"), F.lit("")).alias("section"),
-        *text_features(F.col(text_col))), "text-features")
+        *text_features(F.col(text_col)), *carried), "text-features")
     log_odds = _fit(features, labels.withColumnRenamed(id_col, "id"), label_col)
     evidence = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-F.greatest(
         F.lit(-MOST_EVIDENCE), F.least(F.lit(MOST_EVIDENCE), log_odds))))
-    scored = features.select("id", "site", "section", evidence.alias("evidence"))
+    scored = features.select("id", "site", "section", evidence.alias("evidence"), *carried)
 
     sections = stored(scored.groupBy("site", "section").agg(F.sum("evidence").alias("good"), F.count("*").alias("n")),
                       "sections")
@@ -102,4 +106,4 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             .withColumn("site_quality", site_quality).withColumn("section_quality", section_quality)
             .withColumn("quality", 1 / (1 + F.exp(-total)))
             .select(F.col("id").alias(id_col), "evidence", "site_quality", "section_quality", "quality",
-                    (F.col("quality") >= 0.5).alias("keep")))
+                    (F.col("quality") >= 0.5).alias("keep"), *carried))
