@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, html_text, packing, pii, quality, radix_dedup, simhash, topk, url_filter
+from postpulse.llm import bpe, html_text, lexical, packing, pii, quality, radix_dedup, simhash, topk, url_filter
+from postpulse.llm.near_vectors import near_duplicate_vectors
+from postpulse.llm.vector_codes import compress_vectors
 from postpulse.sources.tables import read_table
 
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -94,3 +97,23 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages")
     return pages.select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def lexical_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    return lexical.rank_documents(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which embeddings are near duplicates of each other, and which one of each group to keep."""
+    found = near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what the code gets wrong."""
+    codes, books = compress_vectors(read_table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(digest).alias("codebooks_sha256"))
