@@ -8,9 +8,10 @@ term; drop empty results; assign ids after the largest existing id; fill the
 staging defaults; append.
 
 Every landing file belongs to one batch, which is written down before the batch
-is loaded. A rerun first repeats batches that a crash left unfinished, with the
-same files, and then takes the files that no batch has. The batch job and the
-stream share these notes, so either can go on where the other stopped.
+is loaded. A rerun first repeats its own batches that a crash left unfinished, with
+the same files, and then takes the files that no batch has. The batch job and
+streams share these notes, so neither loads what the other has. An unfinished batch
+of a stream is left to that stream, which repeats it when it starts again.
 
 The staging table is a parquet folder partitioned by ``load_batch``. A batch
 overwrites only its own partition, so a retried batch replaces its earlier
@@ -148,7 +149,7 @@ def ingest_posts(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: St
     base = max_id(existing, "tweet_id") if existing is not None else 0
     notes = materialize(store.read_loaded(spark))
     # Batches that a crash interrupted: one at most for each earlier run.
-    keys = [r[0] for r in notes.select("load_batch").distinct()
+    keys = [r[0] for r in notes.where(~F.col("load_batch").startswith("stream-")).select("load_batch").distinct()
             .join(store.read_finished(spark), "load_batch", "left_anti").orderBy("load_batch").collect()]
     for key in keys:
         files = notes.where(F.col("load_batch") == key).select("file_name").distinct()

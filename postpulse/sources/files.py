@@ -31,27 +31,12 @@ def scan_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def land_hourly(records: DataFrame, root: str, hour_col: str = "crawl_hour") -> None:
-    """Append crawl records as JSON, one folder per landing hour.
+    """Append crawl records as JSON lines, one folder per landing hour.
 
-    Each run writes new files, never rewriting an existing one, so a file
-    stream over ``root`` sees every landed file exactly once.
+    Small hours share a task and a large one is split over several, by the sizes
+    that Spark measures. Each run writes new files and never rewrites one.
     """
-    (records.repartition(hour_col).write.mode("append").partitionBy(hour_col)
-     .option("compression", "none").json(root))
-
-
-def land_by_file_name(raw: DataFrame, root: str) -> None:
-    """Land records that carry their landing file name as JSON lines, one
-    folder per landing hour (the ``YYYYMMDD_HH`` part of the name).
-
-    All records of one landing file go to one task, so each physical file
-    holds whole landing files and a file stream never splits one. Tasks get
-    contiguous ranges of names, which sort by hour, so each task writes only
-    a few hour folders.
-    """
-    hour = F.regexp_extract("file_name", r"(\d{8}_\d{2})\.json$", 1)
-    (raw.withColumn("landing_hour", hour).repartitionByRange("file_name")
-     .write.mode("append").partitionBy("landing_hour")
+    (records.hint("rebalance", hour_col).write.mode("append").partitionBy(hour_col)
      .option("compression", "none").json(root))
 
 

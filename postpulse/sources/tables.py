@@ -32,10 +32,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path as that system takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. Any other trouble with the store is an error."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    store, place = hadoop_path(spark, path)
+    return store.exists(place)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

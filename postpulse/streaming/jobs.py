@@ -2,9 +2,8 @@
 crawl and serving counters.
 
 Each job reads a file stream with an explicit schema and keeps progress in a
-checkpoint folder. Outputs are written per micro-batch into a partition named
-by the batch id, overwriting only that partition, so a batch replayed after a
-restart replaces its earlier attempt: restarts never duplicate rows.
+checkpoint folder. Restarts neither lose nor repeat rows, and neither does a new
+checkpoint on the same stored tables: see :mod:`postpulse.streaming.batches`.
 """
 
 from __future__ import annotations
@@ -24,17 +23,12 @@ from postpulse.functions.text import strip_edges
 from postpulse.functions.timefmt import ts_lit
 from postpulse.operators.ingest import assign_ids, max_id
 from postpulse.operators.models import champion_version, champion_weights, predict_batch, predict_by_weights
-from postpulse.operators.serving import normalize_requests, prediction_counters
+from postpulse.operators.serving import distinct_lines, normalize_requests
 from postpulse.plans.ingest import StagingStore, load_batch
-from postpulse.schemas import PREDICT_REQUESTS, RAW_POSTS, SCORING_LOG
+from postpulse.schemas import PREDICT_REQUESTS, SCORING_LOG
+from postpulse.sources.landing import stream_runs
 from postpulse.sources.tables import read_or_empty
-
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def _write_partition(df: DataFrame, path: str, key_col: str, key: str) -> None:
-    (df.withColumn(key_col, F.lit(key)).write.mode("overwrite").options(**DYNAMIC)
-     .partitionBy(key_col).parquet(path))
+from postpulse.streaming.batches import batch_name, not_yet_written, write_batch
 
 
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -49,9 +43,14 @@ def _read_files(spark: SparkSession, schema: StructType, files_per_batch: int |
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed raw records (JSON lines carrying their file name) as a stream."""
-    return _read_files(spark, RAW_POSTS, files_per_batch).json(landing_dir)
+def store_runs(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
+               available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Append the records of newly landed files to a table."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        write_batch(not_yet_written(batch, out_path, name, "file_name"), out_path, name)
+
+    return _run(stream_runs(spark, landing_dir, files_per_batch).writeStream.foreachBatch(store), checkpoint, available_now)
 
 
 def stream_ingest(spark: SparkSession, landing_dir: str, tags: DataFrame, store: StagingStore,
@@ -64,37 +63,36 @@ def stream_ingest(spark: SparkSession, landing_dir: str, tags: DataFrame, store:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        load_batch(spark, batch.persist(), tags, store, f"stream-{batch_id:09d}", now, existing_max_id)
+        load_batch(spark, batch.persist(), tags, store, f"stream-{batch_name(batch, batch_id)}", now, existing_max_id)
         batch.unpersist()
 
-    writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(load)
+    writer = stream_runs(spark, landing_dir, files_per_batch).writeStream.foreachBatch(load)
     return _run(writer, checkpoint, available_now)
 
 
 def stream_topic_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Per landing hour and topic: records, records with text, and files.
+    """Records, and records with text, per landing file and topic.
 
-    Each landing file is read once and whole, so per-batch partial counts
-    (distinct files included) add up to the exact totals; the partials are
-    stored per batch id and summed by :func:`topic_count_totals`.
+    :func:`topic_count_totals` adds them up. A file is read whole, so counting it
+    again gives the same rows, which the totals take once.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
-        hour = F.regexp_extract("file_name", r"(\d{8}_\d{2})\.json$", 1)
         with_text = F.col("text").isNotNull() & (strip_edges("text") != "")
-        part = batch.groupBy(hour.alias("hour"), "topic").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(with_text).alias("with_text"),
-            F.count_distinct("file_name").alias("files"))
-        _write_partition(part, out_path, "batch", f"{batch_id:09d}")
+        part = batch.groupBy("file_name", "topic").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(with_text).alias("with_text"))
+        write_batch(part, out_path, batch_name(batch, batch_id))
 
-    writer = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(count)
+    writer = stream_runs(spark, landing_dir, files_per_batch).writeStream.foreachBatch(count)
     return _run(writer, checkpoint, available_now)
 
 
 def topic_count_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    return (spark.read.parquet(out_path).groupBy("hour", "topic")
-            .agg(F.sum("records").alias("records"), F.sum("with_text").alias("with_text"),
-                 F.sum("files").alias("files")))
+    """Records, records with text and files per landing hour and topic."""
+    hour = F.regexp_extract("file_name", r"(\d{8}_\d{2})\.json$", 1)
+    counts = spark.read.parquet(out_path).select("file_name", "topic", "records", "with_text").distinct()
+    return (counts.groupBy(hour.alias("hour"), "topic")
+            .agg(F.sum("records").alias("records"), F.sum("with_text").alias("with_text"), F.count("*").alias("files")))
 
 
 def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[], int],
@@ -115,7 +113,8 @@ def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[],
         if version not in models:
             models.clear()
             models[version] = load(version)
-        items = normalize_requests(batch)
+        name = batch_name(batch, batch_id)
+        items = normalize_requests(not_yet_written(batch, log_path, name, "request_id"))
         ok = items.where(F.col("error").isNull())
         scored = predict_batch(models[version], ok, "text").select(
             "request_id", "item_index", F.lit(version).cast("int").alias("model_version"),
@@ -124,7 +123,7 @@ def stream_score(spark: SparkSession, requests_dir: str, champion: Callable[[],
             "request_id", "item_index", F.lit(version).cast("int").alias("model_version"),
             F.lit("error").alias("outcome"), F.lit(None).cast("string").alias("predicted_label"))
         lines = scored.unionByName(rejected).withColumn("logged_at", F.localtimestamp())
-        _write_partition(lines, log_path, "batch", f"{batch_id:09d}")
+        write_batch(lines, log_path, name)
 
     stream = _read_files(spark, PREDICT_REQUESTS, files_per_batch).parquet(requests_dir)
     return _run(stream.writeStream.foreachBatch(score), checkpoint, available_now)
@@ -140,19 +139,19 @@ def stream_score_by_weights(spark: SparkSession, requests_dir: str, versions: Ca
     micro-batch, so a new champion is used from the next one on.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:09d}"
+        name = batch_name(batch, batch_id)
         log = read_or_empty(spark, log_path, StructType([*SCORING_LOG.fields]).add("batch", StringType()))
-        start = max_id(log.where(F.col("batch") != key), "log_id")
+        start = max_id(log.where(F.col("batch") != name), "log_id")
         began = time.monotonic()
         registry = versions()
-        items = normalize_requests(batch).withColumn("item", F.struct("request_id", "item_index"))
+        items = normalize_requests(not_yet_written(batch, log_path, name, "request_id")).withColumn("item", F.struct("request_id", "item_index"))
         classes = predict_by_weights(items.where("error is null"), champion_weights(registry, weights()), "item", "text")
         lines = assign_ids(items.select("item", "error").join(classes, "item", "left").select(
             "item.*", F.lit(champion_version(registry)).cast("int").alias("model_version"),
             F.when(F.col("error").isNull(), "success").otherwise("error").alias("outcome"),
             label_name("prediction").alias("predicted_label")), start, "log_id")  # stored, so scoring is over
         took, now = time.monotonic() - began, dt.datetime.now(dt.timezone.utc)
-        _write_partition(lines.withColumns({"duration_s": F.lit(took), "logged_at": ts_lit(now)}), log_path, "batch", key)
+        write_batch(lines.withColumns({"duration_s": F.lit(took), "logged_at": ts_lit(now)}), log_path, name)
 
     stream = _read_files(spark, PREDICT_REQUESTS, files_per_batch).parquet(requests_dir)
     return _run(stream.writeStream.foreachBatch(score), checkpoint, available_now)
@@ -162,22 +161,31 @@ def stream_prediction_counters(spark: SparkSession, log_dir: str, out_path: str,
                                available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Served-item counters kept current from the scoring log as a stream.
 
-    Lines shipped twice (equal but for log_id) are dropped by streaming
-    dedup state, so copies in different micro-batches count once. After each
-    batch the full counter table is rewritten from the aggregation state.
+    Lines shipped twice (equal but for log_id) count once, however far apart they
+    arrive. Counted lines are kept in a table by day instead of in the stream's state;
+    copies share their day, so a micro-batch reads only the days it has lines of.
+    :func:`prediction_counter_totals` gives the counters.
     """
-    stream = _read_files(spark, SCORING_LOG, files_per_batch).parquet(log_dir)
-    key = [c for c in SCORING_LOG.fieldNames() if c != "log_id"]
-    counts = (stream.dropDuplicates(key).groupBy("model_version", "outcome", "predicted_label")
-              .agg(F.count(F.lit(1)).alias("items")))
+    columns = [c for c in SCORING_LOG.fieldNames() if c != "log_id"]
+    counted = StructType.fromDDL("line binary, model_version int, outcome string, predicted_label string, batch string, day string")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        lines = distinct_lines(batch).select(
+            F.unhex(F.md5(F.to_json(F.struct(*columns)))).alias("line"), "model_version", "outcome", "predicted_label",
+            F.coalesce(F.to_date("logged_at").cast("string"), F.lit("none")).alias("day"))
+        days = [r[0] for r in lines.select("day").distinct().collect()]
+        seen = read_or_empty(spark, f"{out_path}/lines", counted).where((F.col("batch") != name) & F.col("day").isin(days))
+        write_batch(lines.join(seen.select("line"), "line", "left_anti"), f"{out_path}/lines", name, "day")
+        new = read_or_empty(spark, f"{out_path}/lines", counted).where(F.col("batch") == name)
+        write_batch(new.groupBy("model_version", "outcome", "predicted_label").agg(F.count("*").alias("items")),
+                    f"{out_path}/counts", name)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _run(writer, checkpoint, available_now)
+    stream = _read_files(spark, SCORING_LOG, files_per_batch).parquet(log_dir)
+    return _run(stream.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
-def batch_prediction_counters(log: DataFrame) -> DataFrame:
-    """The same counters computed over the whole log as a table."""
-    return prediction_counters(log)
+def prediction_counter_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Items per model_version, outcome and predicted_label over all micro-batches."""
+    return (spark.read.parquet(f"{out_path}/counts").groupBy("model_version", "outcome", "predicted_label")
+            .agg(F.sum("items").alias("items")))

@@ -11,7 +11,8 @@ from postpulse.operators import tables as TB
 from postpulse.operators.analytics import count_pending
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
-from postpulse.sources.files import land_by_file_name, read_csv, write_csv
+from postpulse.sources.files import read_csv, write_csv
+from postpulse.sources.landing import land_runs
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 
@@ -46,7 +47,7 @@ def test_ingest_after_a_crash_and_with_new_files_adds_each_post_once(spark, sf00
     staged = spark.read.parquet(store.staging)
     assert staged.count() == expected == staged.select("tweet_id").distinct().count()
     # The stream goes on from the same notes: files that land again add nothing.
-    land_by_file_name(raw, f"{scratch}/landing")
+    land_runs(raw, f"{scratch}/landing")
     jobs.stream_ingest(spark, f"{scratch}/landing", tags, store, f"{scratch}/ck").awaitTermination()
     assert spark.read.parquet(store.staging).count() == expected
 
@@ -114,37 +115,6 @@ def test_csv_round_trip_keeps_edges_and_empty(spark, scratch):
     assert [tuple(r) for r in back] == rows
 
 
-def test_stream_ingest_restart_adds_no_duplicates(spark, sf0001, scratch):
-    raw, tags = read_table(spark, sf0001, "raw_posts"), read_table(spark, sf0001, "topic_tags")
-    files = sorted(r[0] for r in raw.select("file_name").distinct().collect())
-    half = files[len(files) // 2]
-    land_by_file_name(raw.where(F.col("file_name") <= half), f"{scratch}/landing")
-    store = PI.StagingStore(f"{scratch}/s", f"{scratch}/q", f"{scratch}/l")
-    jobs.stream_ingest(spark, f"{scratch}/landing", tags, store, f"{scratch}/ck").awaitTermination()
-    # Restart from the same checkpoint after more files land.
-    land_by_file_name(raw.where(F.col("file_name") > half), f"{scratch}/landing")
-    jobs.stream_ingest(spark, f"{scratch}/landing", tags, store, f"{scratch}/ck").awaitTermination()
-    jobs.stream_ingest(spark, f"{scratch}/landing", tags, store, f"{scratch}/ck").awaitTermination()
-    streamed = spark.read.parquet(store.staging)
-    batch_store = PI.StagingStore(f"{scratch}/bs", f"{scratch}/bq", f"{scratch}/bl")
-    batch = PI.ingest_posts(spark, raw, tags, batch_store, NOW)
-    key = ["topic", "content", "crawl_at", "created_at"]
-    assert sorted(streamed.select(key).collect()) == sorted(batch.select(key).collect())
-    assert streamed.select("tweet_id").distinct().count() == streamed.count()
-
-
-def test_stream_counters_equal_batch_counters(spark, sf0001, scratch):
-    log = read_table(spark, sf0001, "scoring_log")
-    log.repartitionByRange(4, "log_id").write.parquet(f"{scratch}/log")
-    q = jobs.stream_prediction_counters(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck")
-    q.awaitTermination()
-    jobs.stream_prediction_counters(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
-    want = sorted(tuple(r) for r in jobs.batch_prediction_counters(log).collect())
-    assert got == want
-    assert os.path.isdir(f"{scratch}/ck")
-
-
 def test_warm_start_continues_from_previous_weights(spark, sf0001):
     from postpulse.operators.models import continue_training
     examples = PM.labelled_examples(read_table(spark, sf0001, "training_examples"))
