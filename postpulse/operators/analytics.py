@@ -38,7 +38,12 @@ def daily_topic_sentiment(product: DataFrame, now: dt.datetime, days: int = 7) -
     share of that topic's posts on that day."""
     lo, hi = ts_lit(cutoff_exact(now, days)), ts_lit(now)
     recent = product.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    counts = (recent.groupBy("topic", F.to_date("created_at").alias("day"),
+    return sentiment_by_day(recent)
+
+
+def sentiment_by_day(product: DataFrame) -> DataFrame:
+    """Per topic, creation day and sentiment: posts and their share of the topic's posts on that day."""
+    counts = (product.groupBy("topic", F.to_date("created_at").alias("day"),
                              label_name("predicted_sentiment").alias("sentiment"))
               .agg(F.count(F.lit(1)).alias("posts")))
     total = F.sum("posts").over(Window.partitionBy("topic", "day"))

@@ -8,7 +8,7 @@ deduplicate first-seen records and hand out surrogate ids.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import contains_token, hashtags, strip_edges
@@ -201,12 +201,9 @@ def new_files_since(raw: DataFrame, cursor: str | None) -> DataFrame:
     return kept.select(*raw.columns, F.lit(top).cast("string").alias("next_cursor"))
 
 
-def shape_raw_record(posts: DataFrame, run_time: dt.datetime, text_col: str = "text",
-                     created_col: str = "created_at", topic_col: str = "topic") -> DataFrame:
-    """Crawl output as landed records: trimmed text, creation time and the
-    run's scrape time written as ``yyyy-MM-dd HH:mm:ss``, and the topic."""
-    return posts.select(
-        strip_edges(text_col).alias("text"),
-        format_ts(created_col).alias("date_created"),
-        format_ts(ts_lit(run_time)).alias("date_scrape"),
-        F.col(topic_col).alias("topic"))
+def shape_raw_record(posts: DataFrame, run_time: dt.datetime | Column, *keep: Column) -> DataFrame:
+    """Crawl output (text, created_at, topic) as landed records: trimmed text, creation
+    time and the run's scrape time written as ``yyyy-MM-dd HH:mm:ss``, and the topic."""
+    run_at = run_time if isinstance(run_time, Column) else ts_lit(run_time)
+    return posts.select(*keep, strip_edges("text").alias("text"), format_ts("created_at").alias("date_created"),
+                        format_ts(run_at).alias("date_scrape"), "topic")

@@ -218,21 +218,3 @@ def append_batches(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b)
     return out
-
-
-def with_defaults(df: DataFrame, schema, defaults: Mapping[str, Column]) -> DataFrame:
-    """Rows shaped to ``schema``: given columns cast to their types, omitted
-    ones filled from ``defaults`` (null when no default is named)."""
-    cols = []
-    for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-def staging_defaults(now: dt.datetime) -> dict[str, Column]:
-    """Column defaults of the staging table for inserted rows."""
-    return {"updated_at": ts_lit(now), "moved_to_product": F.lit(False),
-            "processed_done": F.lit(False)}

@@ -4,8 +4,8 @@ Steps: drop null texts; keep the first record per trimmed text within each
 landing file; reject records whose times are not exactly
 ``yyyy-MM-dd HH:mm:ss`` or whose topic is too long (quarantined with the
 reason); clean with the ingest cleaner using every tracked hashtag as a
-term; drop empty results; assign ids after the largest existing id; fill the
-staging defaults; append.
+term; drop empty results; assign ids after the largest existing id; append, with
+the staging table's defaults.
 
 Every landing file belongs to one batch, which is written down before the batch
 is loaded. A rerun first repeats its own batches that a crash left unfinished, with
@@ -21,9 +21,10 @@ attempt instead of duplicating it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -32,13 +33,19 @@ from postpulse.functions.timefmt import exact_form, parse_exact_ts, ts_lit
 from postpulse.operators.ingest import (
     MAX_TOPIC_LENGTH, assign_ids, dedup_first_seen, max_id, tag_terms,
 )
-from postpulse.schemas import STAGING
+from postpulse.schemas import STAGING, STAGING_TABLE
 from postpulse.session import materialize
+from postpulse.sources.catalog import create_table, insert_rows
 from postpulse.sources.tables import path_exists, read_or_empty, rewrite_partitions
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
 
+def table_name(kind: str, path: str) -> str:
+    """A catalog name of its own for the table stored at ``path``."""
+    return f"{kind}_{hashlib.md5(path.encode()).hexdigest()}"
+
+
 @dataclass
 class StagingStore:
     """Where the ingest job keeps its tables (all parquet folders)."""
@@ -50,6 +57,12 @@ class StagingStore:
     def finished_batches(self) -> str:
         return f"{self.loaded_files.rstrip('/')}-finished"
 
+    def staging_table(self, spark: SparkSession) -> str:
+        """Name of the staging table in the catalog, which is created if absent."""
+        name = table_name("staging_posts", self.staging)
+        create_table(spark, name, STAGING_TABLE, self.staging, "load_batch")
+        return name
+
     def read_staging(self, spark: SparkSession) -> DataFrame:
         schema = StructType([*STAGING.fields]).add("load_batch", StringType())
         return read_or_empty(spark, self.staging, schema)
@@ -79,15 +92,6 @@ def to_staging_rows(staged: DataFrame, *keep: str) -> DataFrame:
                     parse_exact_ts("date_created").alias("created_at")))
 
 
-def with_defaults(rows: DataFrame, now: dt.datetime, *more: Column) -> DataFrame:
-    """Staging rows with the values that the table gives to columns left out."""
-    return rows.select(
-        "tweet_id", "topic", "content", "crawl_at", "created_at",
-        F.lit(None).cast("int").alias("predicted_sentiment"), ts_lit(now).alias("updated_at"),
-        F.lit(False).alias("moved_to_product"), F.lit(None).cast("timestamp_ntz").alias("moved_at"),
-        F.lit(False).alias("processed_done"), F.lit(None).cast("timestamp_ntz").alias("processed_at"), *more)
-
-
 def prepare_batch(raw: DataFrame, tags: DataFrame, start_after: int,
                   now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(staging rows with ids, rejected records with a reason) for one batch."""
@@ -99,7 +103,7 @@ def prepare_batch(raw: DataFrame, tags: DataFrame, start_after: int,
     staged = materialize(kept.withColumn("content", cleaned))
     rejected = staged.where(F.col("reason").isNotNull()).drop("content")
     with_ids = assign_ids(to_staging_rows(staged), start_after, checkpoint=False)
-    return with_defaults(with_ids, now), rejected
+    return with_ids.drop("file_name").withColumn("updated_at", ts_lit(now)), rejected
 
 
 def batch_key(file_names: DataFrame) -> str | None:
@@ -133,9 +137,9 @@ def load_batch(spark: SparkSession, raw: DataFrame, tags: DataFrame, store: Stag
          .write.mode("append").parquet(store.loaded_files))
     before = max_id(store.read_staging(spark).where(F.col("load_batch") != key), "tweet_id")
     rows, rejected = prepare_batch(own, tags, max(before, existing_max_id), now)
-    for table, path in ((rows, store.staging), (rejected, store.quarantine)):
-        (table.withColumn("load_batch", F.lit(key)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(path))
+    insert_rows(store.staging_table(spark), rows, ("load_batch", key))
+    (rejected.withColumn("load_batch", F.lit(key)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(store.quarantine))
     spark.createDataFrame([(key,)], "load_batch string").write.mode("append").parquet(store.finished_batches)
 
 
@@ -184,9 +188,9 @@ def replay_quarantine(spark: SparkSession, tags: DataFrame, store: StagingStore,
     targets = {r["load_batch"]: r["target"] for r in target.collect()}  # one for each batch with repaired records
     if targets:
         start = max(max_id(store.read_staging(spark), "tweet_id"), existing_max_id)
-        names = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
-        rows = assign_ids(to_staging_rows(records, "load_batch"), start, checkpoint=False)
-        (with_defaults(rows, now, names[F.col("load_batch")].alias("load_batch")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(store.staging))
+        rows = assign_ids(to_staging_rows(records, "load_batch"), start, checkpoint=False).withColumn("updated_at", ts_lit(now))
+        for source, target in targets.items():
+            repaired_rows = rows.where(F.col("load_batch") == source).drop("file_name", "load_batch")
+            insert_rows(store.staging_table(spark), repaired_rows, ("load_batch", target))
         rewrite_partitions(spark, store.quarantine, lambda df: df.where(~loadable), loadable, "load_batch")
     return store.read_staging(spark).where(F.col("load_batch").isin(list(targets.values()))).select(*STAGING_COLUMNS)

@@ -31,8 +31,14 @@ from postpulse.operators.models import tokenize_fixed as encode_fixed
 from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
+from postpulse.plans import warehouse as PW
+from postpulse.plans.backfill import hourly_runs
+from postpulse.schemas import RAW_RECORD
 from postpulse.session import scratch_dir, spread
+from postpulse.sources.catalog import insert_rows
+from postpulse.sources.landing import land_runs
 from postpulse.sources.tables import read_table, rewrite_partitions, write_partitioned
+from postpulse.streaming.jobs import store_runs
 
 NOW = dt.datetime(2024, 4, 1, 0, 0, 0)
 SEED = 42
@@ -115,6 +121,15 @@ def latest_per_hashtag(spark: SparkSession, root: str, n: int = 20) -> DataFrame
                                 _t(spark, root, "topic_tags"), n)
 
 
+def backfill_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landing files that hourly crawls would have left, from the raw
+    posts as an archive, and return the records that a stream reads from them."""
+    base = scratch_dir(spark, "backfill")
+    land_runs(hourly_runs(_text(spark, root, "raw_posts", ["text", "date_created"]), _t(spark, root, "topic_tags")), f"{base}/landing")
+    store_runs(spark, f"{base}/landing", f"{base}/records", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/records").select("file_name", *RAW_RECORD.fieldNames())
+
+
 def new_files_since(spark: SparkSession, root: str, cursor: str | None = None) -> DataFrame:
     return I.new_files_since(_t(spark, root, "raw_posts"), cursor)
 
@@ -435,15 +450,22 @@ def predict_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_and_publish(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """Publish champion predictions for unpublished staging rows; writes the
-    new product rows first, then the next staging state; returns the new rows."""
-    _, model = _champion_model(spark, root)
-    new_rows, next_staging = PM.score_and_publish(
-        _t(spark, root, "staging_posts"), _t(spark, root, "product_posts"), model, now)
-    base = scratch_dir(spark, "publish")
-    new_rows.write.mode("overwrite").parquet(f"{base}/product_new")
-    next_staging.write.mode("overwrite").parquet(f"{base}/staging")
-    return spark.read.parquet(f"{base}/product_new")
+    """Append the champion's predictions for staged posts without a product row to
+    a stored product table and settle the staging flags; returns the rows added.
+    Both tables are first filled with the given ones."""
+    weights = champion_weights(_t(spark, root, "model_versions"), _t(spark, root, "model_weights"))
+    warehouse = PW.Warehouse(scratch_dir(spark, "publish"))
+    insert_rows(warehouse.store.staging_table(spark), _t(spark, root, "staging_posts"), ("load_batch", "given"))
+    insert_rows(warehouse.product_table(spark), _t(spark, root, "product_posts"), ("publish_batch", "given"))
+    return PW.publish_new(spark, warehouse, weights, now)
+
+
+def rebuild_warehouse(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Fill new staging and product tables from the landed records alone; returns
+    the sentiment shares of every topic and day in the product table."""
+    product = PW.rebuild(spark, PW.Warehouse(scratch_dir(spark, "warehouse")), _text(spark, root, "raw_posts"),
+                         *[_t(spark, root, name) for name in ("topic_tags", "model_versions", "model_weights")], now)
+    return A.sentiment_by_day(product)
 
 
 def refresh_product(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:

@@ -58,6 +58,18 @@ SCORING_LOG = _s(("log_id", LongType()), ("request_id", LongType()),
 DOCUMENTS = _s(("doc_id", LongType()), ("text", StringType()), ("lang", StringType()),
                ("source", StringType()), ("n_chars", LongType()))
 
+# The stored tables as the catalog declares them; inserts may leave out what has a default.
+STAGING_TABLE = """
+    tweet_id BIGINT, topic STRING, content STRING, crawl_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ,
+    predicted_sentiment INT, updated_at TIMESTAMP_NTZ DEFAULT localtimestamp(),
+    moved_to_product BOOLEAN DEFAULT false, moved_at TIMESTAMP_NTZ,
+    processed_done BOOLEAN DEFAULT false, processed_at TIMESTAMP_NTZ, load_batch STRING
+"""
+PRODUCT_TABLE = """
+    staging_tweet_id BIGINT, topic STRING, predicted_sentiment INT, updated_at TIMESTAMP_NTZ DEFAULT localtimestamp(),
+    created_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ DEFAULT localtimestamp(), publish_batch STRING
+"""
+
 # Labelled dataset records as the dataset job writes them.
 DATASET_RECORD = _s(("text", StringType()), ("sentiment", StringType()))
 

@@ -26,10 +26,6 @@ def scan_json_array(spark: SparkSession, path: str, schema=RAW_RECORD,
     return df
 
 
-def scan_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(path)
-
-
 def land_hourly(records: DataFrame, root: str, hour_col: str = "crawl_hour") -> None:
     """Append crawl records as JSON lines, one folder per landing hour.
 
@@ -98,11 +94,3 @@ def scan_new_files(spark: SparkSession, folder: str, cursor: str | None, schema=
     df = (spark.read.schema(schema).option("multiLine", multi_line).json(folder)
           .withColumn("file_name", F.col("_metadata.file_name")))
     return df if cursor is None else df.where(F.col("file_name") > F.lit(cursor))
-
-
-def insert_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a parquet table."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

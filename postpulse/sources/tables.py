@@ -67,16 +67,20 @@ def _within(partition_col: str, values: list) -> Column:
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, key: str,
                 partition_col: str = "created_date", source_col: str = "created_at") -> None:
-    """Put ``rows`` into a table partitioned by the day of ``source_col``, in
-    place of those with the same ``key``, whose day must be the same.
+    """Put ``rows`` into a partitioned table in place of those with the same
+    ``key``, which must lie in the same partition: that of ``partition_col`` if the
+    rows have it, else that of the day of ``source_col``.
 
-    Only the days that ``rows`` touch are rewritten. Doing it again with the
+    Only the partitions that ``rows`` touch are rewritten. Doing it again with the
     same rows changes nothing.
     """
-    rows = materialize(rows.withColumn(partition_col, F.to_date(source_col)))
-    days = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    if days:
-        others = spark.read.parquet(path).where(_within(partition_col, days)).join(rows.select(key), key, "left_anti")
+    if partition_col not in rows.columns:
+        rows = rows.withColumn(partition_col, F.to_date(source_col))
+    rows = materialize(rows)
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    if touched:
+        spark.catalog.refreshByPath(path)
+        others = spark.read.parquet(path).where(_within(partition_col, touched)).join(rows.select(key), key, "left_anti")
         (materialize(others.unionByName(rows)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
 

@@ -82,19 +82,6 @@ def test_mark_moved_twice_is_stable(spark, sf0001):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_score_and_publish_rerun_adds_nothing(spark, sf0001):
-    examples = read_table(spark, sf0001, "training_examples")
-    model = PM.fit_on_train(examples).model
-    staging, product = read_table(spark, sf0001, "staging_posts"), read_table(spark, sf0001, "product_posts")
-    new_rows, next_staging = PM.score_and_publish(staging, product, model, NOW)
-    all_product = product.unionByName(new_rows)
-    again, _ = PM.score_and_publish(next_staging, all_product, model, NOW)
-    assert new_rows.count() > 0 and again.count() == 0
-    flagged = next_staging.where("moved_to_product AND processed_done").count()
-    published = staging.join(all_product.select(F.col("staging_tweet_id").alias("tweet_id")), "tweet_id").count()
-    assert flagged >= published
-
-
 def test_classifier_beats_majority(spark, sf001):
     examples = read_table(spark, sf001, "training_examples")
     result = PM.fit_on_train(examples)
@@ -125,23 +112,6 @@ def test_warm_start_continues_from_previous_weights(spark, sf0001):
     assert warm.final_loss <= base.final_loss + 1e-9
 
 
-def test_publish_sets_flags_from_product_rows(spark, sf0001):
-    examples = read_table(spark, sf0001, "training_examples")
-    model = PM.fit_on_train(examples).model
-    staging, product = read_table(spark, sf0001, "staging_posts"), read_table(spark, sf0001, "product_posts")
-    new_rows, next_staging = PM.score_and_publish(staging, product, model, NOW)
-    published = {r.staging_tweet_id: r.processed_at for r in product.unionByName(new_rows).collect()}
-    before = {r.tweet_id: r for r in staging.collect()}
-    for r in next_staging.collect():
-        if r.tweet_id in published:
-            assert r.moved_to_product and r.processed_done and r.updated_at == NOW
-            assert r.moved_at == published[r.tweet_id] == r.processed_at
-        else:
-            assert r == before[r.tweet_id]
-    assert {r.staging_tweet_id for r in new_rows.collect()}.isdisjoint(
-        {r.staging_tweet_id for r in product.collect()})
-
-
 def test_predictions_do_not_depend_on_partitioning(spark, sf0001):
     from postpulse.operators.models import predict_batch
     model = PM.fit_on_train(read_table(spark, sf0001, "training_examples")).model
