@@ -1,4 +1,4 @@
-"""Three-class text classifiers on MLlib, batch prediction and tokenization.
+"""Three-class text classifiers on MLlib and batch prediction.
 
 The classifier is a hashed bag of words with IDF weights and a multinomial
 logistic regression, fitted by MLlib's distributed L-BFGS. Warm starts use a
@@ -9,18 +9,14 @@ metric values reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, IntegerType
 
 from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
@@ -111,40 +107,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-# ------------------------------------------------------------- tokenizing
-
-def _tokenizer_udf(tokenizer_path: str):
-    @pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-        tok = Tokenizer.from_file(tokenizer_path)
-        for texts in batches:
-            filled = texts.fillna("").tolist()
-            yield pd.Series([e.ids for e in tok.encode_batch(filled, add_special_tokens=False)])
-    return encode
-
-
-def tokenize_fixed(df: DataFrame, tokenizer_path: str, text_col: str = "text",
-                   max_length: int = 128, start_id: int = 49406, end_id: int = 49407,
-                   pad_id: int = 0) -> DataFrame:
-    """``input_ids`` of exactly ``max_length``: start token, the text's
-    subword ids truncated to fit, end token, then padding; and the
-    ``attention_mask`` (1 for real tokens, 0 for padding).
-
-    Only subword lookup runs in Python (Arrow batches, one tokenizer per
-    task); truncation, special tokens and padding are array expressions.
-    """
-    with_raw = df.withColumn("_raw", _tokenizer_udf(tokenizer_path)(F.col(text_col)))
-    body = F.slice(F.col("_raw"), 1, max_length - 2)
-    with_ids = with_raw.withColumn(
-        "_ids", F.concat(F.array(F.lit(start_id)), body, F.array(F.lit(end_id))))
-    n = F.size("_ids")
-    pad = F.array_repeat(F.lit(pad_id), F.lit(max_length) - n)
-    mask = F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_length) - n))
-    return (with_ids.withColumn("input_ids", F.concat(F.col("_ids"), pad))
-            .withColumn("attention_mask", mask).drop("_ids", "_raw"))
-
-
 def champion_version(versions: DataFrame) -> int:
     """The greatest version with the alias champion; an error if there is none."""
     champion = versions.where("alias = 'champion'").agg(F.max("model_version")).first()[0]

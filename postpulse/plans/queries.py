@@ -27,7 +27,7 @@ from postpulse.operators import tables as TB
 from postpulse.operators.models import champion_weights
 from postpulse.operators.models import continue_training as warm_train
 from postpulse.operators.models import predict_batch as model_predict
-from postpulse.operators.models import tokenize_fixed as encode_fixed
+from postpulse.operators.tokens import tokenize_fixed as encode_fixed
 from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
@@ -489,12 +489,26 @@ def model_cycle(spark: SparkSession, root: str) -> DataFrame:
                           _t(spark, root, "training_examples"), store).summary
 
 
-def tokenize_fixed(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+def _tokenizer_file(folder: str | None) -> str:
+    """The vocabulary in a tokenizer folder, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def tokenize_fixed(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """128 subword ids and the attention mask for every training text."""
-    if tokenizer_path is None:
-        tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ex = _t(spark, root, "training_examples", ["example_id", "text"])
-    return encode_fixed(ex, tokenizer_path, "text").select("example_id", "input_ids", "attention_mask")
+    ex = _text(spark, root, "training_examples", ["example_id", "text"])
+    return encode_fixed(ex, _tokenizer_file(tokenizer_dir)).drop("text")
+
+
+def encode_training_set(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Validate and encode the stored training set, and store the samples by split
+    as model training reads them."""
+    rows = PD.prepare_training_data(_text(spark, root, "training_examples")).rows
+    samples = encode_fixed(rows, _tokenizer_file(tokenizer_dir)).select(
+        "example_id", "split", "input_ids", "attention_mask", "label_index")
+    out = scratch_dir(spark, "samples")
+    samples.write.partitionBy("split").parquet(out)
+    return spark.read.schema(samples.schema).parquet(out).select(*samples.columns)
 
 
 # ---------------------------------------------------------------- serving
