@@ -9,14 +9,17 @@ metric values reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
@@ -107,19 +110,43 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def newest_with_alias(versions: DataFrame, alias: str) -> int:
+    """The greatest version with an alias; an error if there is none."""
+    version = versions.where(F.col("alias") == alias).agg(F.max("model_version")).first()[0]
+    if version is None:
+        raise ValueError(f"no model version has the alias {alias}")
+    return version
+
+
 def champion_version(versions: DataFrame) -> int:
-    """The greatest version with the alias champion; an error if there is none."""
-    champion = versions.where("alias = 'champion'").agg(F.max("model_version")).first()[0]
-    if champion is None:
-        raise ValueError("no model version has the alias champion")
-    return champion
+    return newest_with_alias(versions, "champion")
+
+
+def version_weights(weights: DataFrame, version: int) -> DataFrame:
+    """Term weights of one model version, repeated terms added up."""
+    sums = [F.sum(f"w_{name}").alias(name) for name in ("negative", "neutral", "positive")]
+    return weights.where(F.col("model_version") == version).groupBy("term").agg(*sums)
 
 
 def champion_weights(versions: DataFrame, weights: DataFrame) -> DataFrame:
     """Term weights of the champion, repeated terms added up."""
-    champion = champion_version(versions)
-    sums = [F.sum(f"w_{name}").alias(name) for name in ("negative", "neutral", "positive")]
-    return weights.where(F.col("model_version") == champion).groupBy("term").agg(*sums)
+    return version_weights(weights, champion_version(versions))
+
+
+def own_model(load: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_rows: int = 1024) -> Callable[[DataFrame], DataFrame]:
+    """A caller's own model for the jobs that score texts.
+
+    ``load`` runs once in each Python worker and returns a function from an array of
+    texts to their classes (0, 1, 2). The model takes a frame with an id and a text
+    column and returns the id and ``prediction``.
+    """
+    predict = predict_batch_udf(load, return_type=IntegerType(), batch_size=batch_rows)
+
+    def score(texts: DataFrame) -> DataFrame:
+        id_col, text_col = texts.columns
+        return texts.select(id_col, predict(F.coalesce(text_col, F.lit(""))).alias("prediction"))
+
+    return score
 
 
 def predict_by_weights(texts: DataFrame, weights: DataFrame, id_col: str, text_col: str) -> DataFrame:

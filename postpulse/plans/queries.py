@@ -24,13 +24,14 @@ from postpulse.operators import ingest as I
 from postpulse.operators import metrics as M
 from postpulse.operators import serving as S
 from postpulse.operators import tables as TB
-from postpulse.operators.models import champion_weights
+from postpulse.operators.models import champion_weights, newest_with_alias, version_weights
 from postpulse.operators.models import continue_training as warm_train
 from postpulse.operators.models import predict_batch as model_predict
 from postpulse.operators.tokens import tokenize_fixed as encode_fixed
 from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
+from postpulse.plans import registry as PR
 from postpulse.plans import warehouse as PW
 from postpulse.plans.backfill import hourly_runs
 from postpulse.schemas import RAW_RECORD
@@ -421,6 +422,7 @@ def continue_training(spark: SparkSession, root: str) -> DataFrame:
     next version then starts from those weights. One row per fit: version,
     where it started, final training loss and test accuracy."""
     latest = _t(spark, root, "model_versions").agg(F.max("model_version")).first()[0] or 0
+    PM.require_trainable(_t(spark, root, "training_examples"))
     examples = PM.labelled_examples(_t(spark, root, "training_examples"))
     train = examples.where(F.col("split") == "train")
     test = examples.where(F.col("split") == "test")
@@ -443,6 +445,32 @@ def continue_training(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def train_next_version(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Train and register the next model version in a registry filled with the given ones."""
+    registry = PR.ModelRegistry(scratch_dir(spark, "registry"))
+    registry.add("versions", _t(spark, root, "model_versions"))
+    registry.add("weights", _t(spark, root, "model_weights"))
+    return PR.train_next_version(spark, registry, _t(spark, root, "training_examples"), now)
+
+
+def validate_from_csv(spark: SparkSession, root: str, min_accuracy: float = 0.7, seed: int = SEED) -> DataFrame:
+    """Write the test rows of the labelled corpus as two CSV files and judge the
+    newest staged model version on them; the metrics are stored beside the files."""
+    folder = scratch_dir(spark, "csv-test")
+    corpus = PD.prepare_csv_corpus(_text(spark, root, "labelled_corpus"), seed)
+    PR.write_test_files(corpus.where("split = 'test'"), folder)
+    judged, report = PR.validate_from_csv(spark, folder, _t(spark, root, "model_versions"), _t(spark, root, "model_weights"), min_accuracy)
+    report.write.parquet(f"{folder}/metrics")
+    return judged
+
+
+def challenger_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How the challenger's labels for all staged posts differ from the champion's, per topic."""
+    versions, weights = _t(spark, root, "model_versions"), _t(spark, root, "model_weights")
+    models = [PR.weights_model(version_weights(weights, newest_with_alias(versions, alias))) for alias in ("champion", "challenger")]
+    return PR.challenger_impact(_t(spark, root, "staging_posts", ["tweet_id", "topic", "content"]), *models)
+
+
 def predict_batch(spark: SparkSession, root: str) -> DataFrame:
     _, model = _champion_model(spark, root)
     staging = _t(spark, root, "staging_posts", ["tweet_id", "content"])

@@ -6,7 +6,7 @@ rather than a different schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -76,11 +76,28 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def scan_csv_pair(spark: SparkSession, texts_path: str, labels_path: str, id_col: str = "id") -> DataFrame:
-    """Texts and labels from two headed CSV files, paired by the index column."""
-    texts = read_csv(spark, texts_path, f"{id_col} long, text string")
-    labels = read_csv(spark, labels_path, f"{id_col} long, sentiment string")
-    return texts.join(labels, id_col, "inner")
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Adds ``position``, counted from 0 over all files in the order of their names.
+
+    ``rows`` must come straight from whole files. A file's rows follow each other in
+    one task, so its first row and its count place them; only one row per file is sorted.
+    """
+    marked = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    files = marked.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    placed = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (marked.join(placed, "_file").withColumn("position", F.col("_at") + F.col("_shift"))
+            .drop("_file", "_at", "_shift"))
+
+
+def scan_csv_pair(spark: SparkSession, texts_path: str, labels_path: str) -> DataFrame:
+    """``position``, ``text`` and ``sentiment`` from two headed CSV files whose n-th
+    rows belong together, however each is cut into parts. An error if their lengths differ."""
+    texts, labels = (read_csv(spark, path, f"{name} string") for path, name in ((texts_path, "text"), (labels_path, "sentiment")))
+    lengths = texts.count(), labels.count()
+    if lengths[0] != lengths[1]:
+        raise ValueError(f"there are {lengths[0]} texts but {lengths[1]} labels")
+    return with_positions(texts).join(with_positions(labels), "position").select("position", "text", "sentiment")
 
 
 def scan_new_files(spark: SparkSession, folder: str, cursor: str | None, schema=RAW_RECORD,
