@@ -32,8 +32,10 @@ from postpulse.plans import dataset as PD
 from postpulse.plans import ingest as PI
 from postpulse.plans import models as PM
 from postpulse.plans import registry as PR
+from postpulse.plans import scheduled_labels as PL
 from postpulse.plans import warehouse as PW
 from postpulse.plans.backfill import hourly_runs
+from postpulse.plans.search_index import SearchIndex
 from postpulse.schemas import RAW_RECORD
 from postpulse.session import scratch_dir, spread
 from postpulse.sources.catalog import insert_rows
@@ -117,6 +119,15 @@ def search_posts(spark: SparkSession, root: str, term: str = "#harborfest",
     return I.search_posts(_text(spark, root, "raw_posts"), term, since, until)
 
 
+def search_many_terms(spark: SparkSession, root: str, terms: DataFrame | None = None) -> DataFrame:
+    """Index the staged posts and find those of every term, by default all terms
+    that any model version knows."""
+    staging = _t(spark, root, "staging_posts", ["tweet_id", "content"])
+    index = SearchIndex(scratch_dir(spark, "search-index"))
+    index.add(staging)
+    return index.find(_t(spark, root, "model_weights", ["term"]) if terms is None else terms, staging)
+
+
 def latest_per_hashtag(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return I.latest_per_hashtag(_text(spark, root, "raw_posts", ["text", "date_created"]),
                                 _t(spark, root, "topic_tags"), n)
@@ -289,6 +300,12 @@ def label_texts(spark: SparkSession, root: str) -> DataFrame:
     return D.label_texts(_t(spark, root, "staging_posts", ["tweet_id", "content"]), "content", "tweet_id")
 
 
+def label_scheduled_builds(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Labels of all posts that the dataset builds on the five-day schedule took."""
+    staging = _t(spark, root, "staging_posts", ["tweet_id", "content", "crawl_at", "created_at", "moved_to_product", "moved_at"])
+    return PL.label_scheduled_builds(staging, f"{scratch_dir(spark, 'answers')}/answers", now)
+
+
 def drop_invalid_labels(spark: SparkSession, root: str) -> DataFrame:
     return D.drop_invalid_labels(_t(spark, root, "labelled_corpus"))
 

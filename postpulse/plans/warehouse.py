@@ -48,7 +48,8 @@ class Warehouse:
         return read_or_empty(spark, self.product, StructType([*PRODUCT.fields]).add("publish_batch", StringType()))
 
 
-def settle_flags(spark: SparkSession, staging_path: str, product: DataFrame, now: dt.datetime, partition_col: str) -> None:
+def settle_flags(spark: SparkSession, staging_path: str, product: DataFrame, now: dt.datetime, partition_col: str,
+                 schema: StructType | None = None) -> None:
     """Make the flags and times of stored staging rows follow the product rows.
 
     Only partitions with a row that disagrees are rewritten.
@@ -59,7 +60,7 @@ def settle_flags(spark: SparkSession, staging_path: str, product: DataFrame, now
     agrees = F.lit(True)
     for name, value in right.items():
         agrees = agrees & F.col(name).eqNullSafe(value)
-    staging = spark.read.parquet(staging_path)
+    staging = (spark.read.schema(schema) if schema else spark.read).parquet(staging_path)
     late = staging.join(published, "tweet_id").where(~agrees)
     changed = late.withColumns(right | {"updated_at": ts_lit(now)}).select(*staging.columns)
     upsert_rows(spark, staging_path, changed, "tweet_id", partition_col)

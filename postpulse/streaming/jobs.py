@@ -24,10 +24,12 @@ from postpulse.functions.timefmt import ts_lit
 from postpulse.operators.ingest import assign_ids, max_id
 from postpulse.operators.models import champion_version, champion_weights, predict_batch, predict_by_weights
 from postpulse.operators.serving import distinct_lines, normalize_requests
+from postpulse.operators.tables import propagate_processed
 from postpulse.plans.ingest import StagingStore, load_batch
-from postpulse.schemas import PREDICT_REQUESTS, SCORING_LOG
+from postpulse.plans.warehouse import settle_flags
+from postpulse.schemas import PREDICT_REQUESTS, PRODUCT, SCORING_LOG, STAGING
 from postpulse.sources.landing import stream_runs
-from postpulse.sources.tables import read_or_empty
+from postpulse.sources.tables import path_exists, read_or_empty
 from postpulse.streaming.batches import batch_name, not_yet_written, write_batch
 
 
@@ -70,6 +72,40 @@ def stream_ingest(spark: SparkSession, landing_dir: str, tags: DataFrame, store:
     return _run(writer, checkpoint, available_now)
 
 
+def stream_propagate_processed(spark: SparkSession, staging_dir: str, product_dir: str, out_path: str, checkpoint: str,
+                               available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Store arriving staging rows, with the flags and times that arriving product
+    rows give them, whichever of the two comes first.
+
+    A staging row that comes second takes its flags as it is stored. One that came
+    first is changed in place, in the partitions that hold such rows. What waits
+    for its partner lies in stored tables, so it may wait for any time and costs no memory.
+    """
+    staging_path, published_path = f"{out_path}/staging", f"{out_path}/published"
+    published = StructType.fromDDL("tweet_id long, processed_at timestamp_ntz, batch string")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        name, now = batch_name(batch, batch_id), dt.datetime.now(dt.timezone.utc)
+        arrived = batch.persist()
+        products = arrived.where("post is null").select("published.*")
+        write_batch(not_yet_written(products, published_path, name, "tweet_id"), published_path, name)
+        known = read_or_empty(spark, published_path, published)
+        posts = not_yet_written(arrived.where("post is not null").select("post.*"), staging_path, name, "tweet_id")
+        write_batch(propagate_processed(posts, known.withColumnRenamed("tweet_id", "staging_tweet_id"), now), staging_path, name)
+        new = known.where(F.col("batch") == name).withColumnRenamed("tweet_id", "staging_tweet_id")
+        if path_exists(spark, staging_path) and not new.isEmpty():
+            settle_flags(spark, staging_path, new, now, "batch", StructType([*STAGING.fields]).add("batch", StringType()))
+        arrived.unpersist()
+
+    def files(path: str, schema: StructType) -> DataFrame:
+        return _read_files(spark, schema, files_per_batch).parquet(path)
+
+    product = F.struct(F.col("staging_tweet_id").alias("tweet_id"), "processed_at").alias("published")
+    both = files(staging_dir, STAGING).select(F.struct(*STAGING.fieldNames()).alias("post")).unionByName(
+        files(product_dir, PRODUCT).select(product), allowMissingColumns=True)
+    return _run(both.writeStream.foreachBatch(settle), checkpoint, available_now)
+
+
 def stream_topic_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Records, and records with text, per landing file and topic.
