@@ -62,12 +62,6 @@ def word_label(text: Column | str, positive: Sequence[str] = POSITIVE_WORDS,
             .otherwise(F.lit("NEUTRAL")))
 
 
-def word_class(text: Column | str, positive: Sequence[str] = POSITIVE_WORDS,
-               negative: Sequence[str] = NEGATIVE_WORDS) -> Column:
-    """Class index (0, 1, 2) by the sign of the word score."""
-    return F.signum(word_score(text, positive, negative)).cast("int") + F.lit(1)
-
-
 def share_pct(part: Column | str, total: Column | str) -> Column:
     """Percent rounded half up to 2 places, in integer arithmetic:
     ``((20000 * part + total) div (2 * total)) / 100``."""

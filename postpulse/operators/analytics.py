@@ -60,22 +60,12 @@ def posts_per_landing_hour(staging: DataFrame) -> DataFrame:
 def approx_distinct_posts(staging: DataFrame) -> DataFrame:
     """Exact rows and an estimate of distinct contents per topic and day.
 
-    The estimate counts distinct 64-bit hashes of the contents, so it is off
-    only when two different contents share a hash (for a billion distinct
-    values per group the expected error is below 0.03 values). Unlike a
-    HyperLogLog sketch it stays exact on small groups, where one register
-    collision would already be a large relative error. Only hashes are
-    shuffled, and duplicates are combined map-side, so a hot content value
-    never fills one task.
+    One pass builds a sketch of at most 16 KB for each group, exact for small groups
+    and with a standard error below 1% for large ones, so only sketches are shuffled.
     """
-    day = F.to_date("created_at").alias("day")
-    rows = staging.groupBy("topic", day).agg(F.count(F.lit(1)).alias("posts"))
-    hashes = (staging.where(F.col("content").isNotNull())
-              .select("topic", day, F.xxhash64("content").alias("_h")).distinct()
-              .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("_est")))
-    return (rows.join(hashes, ["topic", "day"], "left")
-            .select("topic", "day", "posts",
-                    F.least(F.coalesce("_est", F.lit(0)), "posts").cast("long").alias("distinct_contents")))
+    sketch = F.hll_sketch_agg("content", 14)
+    return staging.groupBy("topic", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), F.least(F.hll_sketch_estimate(sketch), F.count("content")).alias("distinct_contents"))
 
 
 def scoring_backlog(staging: DataFrame, product: DataFrame, now: dt.datetime) -> DataFrame:
@@ -107,7 +97,7 @@ def sentiment_shift(product: DataFrame, now: dt.datetime, days: int = 7) -> Data
     prev = share_pct(F.col("previous_posts"), F.sum("previous_posts").over(by_topic))
     return (counts.withColumn("current_pct", F.when(F.sum("current_posts").over(by_topic) > 0, cur))
             .withColumn("previous_pct", F.when(F.sum("previous_posts").over(by_topic) > 0, prev))
-            .withColumn("change_pct", F.col("current_pct") - F.col("previous_pct")))
+            .withColumn("change_pct", F.round(F.col("current_pct") - F.col("previous_pct"), 2)))
 
 
 def hashtag_sentiment(raw: DataFrame, terms: list[str], weights: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def label_distribution(df: DataFrame, label_col: str = "sentiment",
     label = F.upper(strip_edges(label_col))
     kept = df.where(~is_missing_label(label_col)).withColumn("label", label)
     counts = kept.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy(*by)) if by else F.sum("count").over(Window.partitionBy())
+    total = F.sum("count").over(Window.partitionBy(*by)) if by else counts.agg(F.sum("count")).scalar()
     return counts.withColumn("pct", share_pct(F.col("count"), total))
 
 

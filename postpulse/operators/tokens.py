@@ -112,9 +112,9 @@ def encode_words(word: Column, tokenizer_file: str) -> Column:
 
 
 def tokenize_fixed(texts: DataFrame, tokenizer_file: str, id_col: str = "example_id", text_col: str = "text",
-                   length: int = LENGTH) -> DataFrame:
-    """Adds ``input_ids`` (``length`` ids: start, the text's first ones, end, and the
-    end id again as padding) and ``attention_mask`` (1 up to the end, then 0).
+                   length: int = LENGTH, pad_id: int | None = None) -> DataFrame:
+    """Adds ``input_ids`` (``length`` ids: start, the text's first ones, end, and
+    ``pad_id`` as padding, by default the end id again) and ``attention_mask`` (1 up to the end, then 0).
 
     ``id_col`` must be unique. ``tokenizer_file`` must be readable on every node.
     """
@@ -129,5 +129,5 @@ def tokenize_fixed(texts: DataFrame, tokenizer_file: str, id_col: str = "example
     body = F.slice(F.coalesce("_ids", F.array().cast("array<int>")), 1, length - 2)
     used = F.size(body) + 2
     return texts.join(joined, id_col, "left").withColumns({
-        "input_ids": F.concat(start, body, end, F.array_repeat(end[0], length - used)),
+        "input_ids": F.concat(start, body, end, F.array_repeat(end[0] if pad_id is None else F.lit(pad_id), length - used)),
         "attention_mask": F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), length - used))}).drop("_ids")

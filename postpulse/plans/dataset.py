@@ -6,16 +6,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.labels import LABEL_NAMES, is_missing_label
-from postpulse.functions.text import clean_strict
+from postpulse.functions.labels import LABEL_NAMES, is_missing_label, share_pct, word_label
+from postpulse.functions.text import clean_standard, clean_strict, hashtags, present, strip_edges
+from postpulse.functions.timefmt import cutoff_exact, ts_lit
 from postpulse.operators.analytics import recent_unprocessed
 from postpulse.operators.dataset import (
     DatasetError, LabelMap, check_dataset, check_split, encode_labels, fit_label_map,
     label_texts, random_split, require_checks, stratified_split,
 )
+from postpulse.operators.ingest import tag_terms
 from postpulse.session import materialize
 from postpulse.sources.files import write_csv, write_dataset_json
 
@@ -47,6 +49,25 @@ def build_dataset(staging: DataFrame, now: dt.datetime, days: int = 7, seed: int
     return result
 
 
+def topic_day_label_shares(posts: DataFrame, tags: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
+    """Posts per topic, creation day and word-list label, with their share of the
+    topic's posts on that day, over the last ``days`` days of ``posts`` (``id``,
+    ``text``, ``created_at``, ``moved_to_product``).
+
+    A text found several times counts once, for the first of its topics and its
+    smallest id. Posts that were moved, or that cleaning leaves empty, don't count.
+    """
+    active = tags.where("active").select(F.lower("hashtag").alias("tag"), "topic", "topic_order")
+    found = posts.where("text is not null").select("*", F.explode(hashtags("text")).alias("tag")).join(active, "tag")
+    first = found.groupBy(strip_edges("text").alias("text")).agg(
+        F.min(F.struct("topic_order", "id", "topic", "created_at", "moved_to_product")).alias("post"))
+    recent = first.select("text", "post.*").where(
+        (F.col("created_at") >= ts_lit(cutoff_exact(now, days))) & (F.col("created_at") < ts_lit(now)) & ~F.col("moved_to_product"))
+    cleaned = recent.select("topic", F.to_date("created_at").alias("day"), present(clean_standard("text", tag_terms(tags))).alias("clean"))
+    counts = cleaned.groupBy("topic", "day", word_label("clean").alias("label")).agg(F.count("*").alias("posts"))
+    return counts.withColumn("pct", share_pct("posts", F.sum("posts").over(Window.partitionBy("topic", "day"))))
+
+
 @dataclass
 class PreparedData:
     rows: DataFrame

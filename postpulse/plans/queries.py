@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
-from postpulse.functions.labels import label_name
+from postpulse.functions.labels import is_missing_label, label_name
 from postpulse.functions.probs import argmax, ranked_probabilities
+from postpulse.functions.timefmt import parse_exact_ts
 from postpulse.operators import analytics as A
 from postpulse.operators import dataset as D
 from postpulse.operators import ingest as I
@@ -306,6 +307,25 @@ def label_scheduled_builds(spark: SparkSession, root: str, now: dt.datetime = NO
     return PL.label_scheduled_builds(staging, f"{scratch_dir(spark, 'answers')}/answers", now)
 
 
+def topic_day_label_shares(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Word-list labels of the landed posts of the last week, per topic and creation day."""
+    posts = _text(spark, root, "raw_posts", ["text", "date_created"]).select(
+        F.col("date_created").alias("id"), "text", parse_exact_ts("date_created").alias("created_at"), F.lit(False).alias("moved_to_product"))
+    return PD.topic_day_label_shares(posts.where("created_at is not null"), _t(spark, root, "topic_tags"), now)
+
+
+def labelling_queue(spark: SparkSession, root: str, conditions: dict | None = None, n: int | None = None) -> DataFrame:
+    """Texts that wait for a label given by hand, oldest id first, at most ``n`` if
+    given: staged posts that match ``conditions`` (by default, not yet processed)
+    and corpus rows without a usable label."""
+    waiting = TB.filter_conditions(_t(spark, root, "staging_posts"), {"processed_done": False} if conditions is None else conditions)
+    unlabelled = _t(spark, root, "labelled_corpus").where(is_missing_label("sentiment") & F.col("tweet").isNotNull())
+    batches = [TB.map_columns(rows.withColumn("origin", F.lit(origin)), {"origin": "origin", key: "id", text: "text"})
+               for rows, origin, key, text in ((waiting, "staging", "tweet_id", "content"), (unlabelled, "corpus", "row_id", "tweet"))]
+    queue = TB.append_batches(*batches)
+    return TB.limit_rows(queue, n, "id") if n else queue
+
+
 def drop_invalid_labels(spark: SparkSession, root: str) -> DataFrame:
     return D.drop_invalid_labels(_t(spark, root, "labelled_corpus"))
 
@@ -542,7 +562,7 @@ def _tokenizer_file(folder: str | None) -> str:
 def tokenize_fixed(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """128 subword ids and the attention mask for every training text."""
     ex = _text(spark, root, "training_examples", ["example_id", "text"])
-    return encode_fixed(ex, _tokenizer_file(tokenizer_dir)).drop("text")
+    return encode_fixed(ex, _tokenizer_file(tokenizer_dir), pad_id=0).drop("text")
 
 
 def encode_training_set(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,17 +15,6 @@ from postpulse.functions.timefmt import hour_bucket
 from postpulse.schemas import DATASET_RECORD, RAW_RECORD
 
 
-def scan_json_array(spark: SparkSession, path: str, schema=RAW_RECORD,
-                    with_file_name: bool = True) -> DataFrame:
-    """Read files that each hold one (possibly indented) JSON array of
-    records. ``file_name`` is the path relative to nothing: the file's name
-    as stored, taken from the file metadata."""
-    df = spark.read.schema(schema).option("multiLine", True).json(path)
-    if with_file_name:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
-
-
 def land_hourly(records: DataFrame, root: str, hour_col: str = "crawl_hour") -> None:
     """Append crawl records as JSON lines, one folder per landing hour.
 
@@ -47,15 +36,9 @@ def write_dataset_json(df: DataFrame, path: str, split_col: str = "split") -> No
      .partitionBy(split_col).json(path))
 
 
-def scan_dataset(spark: SparkSession, path: str, split: str | None = None,
-                 layout: str = "lines") -> DataFrame:
-    """Read a stored dataset: JSON lines (``layout='lines'``) or files that
-    each hold one JSON array (``layout='array'``)."""
-    schema = StructType([*DATASET_RECORD.fields, StructField("split", StringType())])
-    reader = spark.read.schema(schema)
-    if layout == "array":
-        reader = reader.option("multiLine", True)
-    df = reader.json(path)
+def scan_dataset(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    """Read a stored dataset, or one split of it."""
+    df = spark.read.schema(StructType([*DATASET_RECORD.fields, StructField("split", StringType())])).json(path)
     return df.where(F.col("split") == split) if split else df
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postpulse.operators import tables as TB
 from postpulse.schemas import RAW_RECORD
-from postpulse.sources.files import land_hourly, scan_json_array, scan_new_files, with_crawl_hour
+from postpulse.sources.files import land_hourly, scan_new_files, with_crawl_hour
+from postpulse.sources.landing import scan_runs
 
 
 def test_filter_conditions_null_matches_nothing(spark):
@@ -44,7 +45,7 @@ def test_scan_new_files_after_cursor(spark, scratch):
     got = sorted(r.file_name for r in scan_new_files(spark, scratch, "raw_20240301_07.json").collect())
     assert got == ["raw_20240301_08.json", "raw_20240301_09.json"]
     assert scan_new_files(spark, scratch, None).count() == 3
-    assert scan_json_array(spark, scratch).where("text = 'post 09'").count() == 1
+    assert scan_runs(spark, scratch).where("text = 'post 09'").count() == 1
 
 
 def test_land_hourly_round_trip_keeps_text(spark, scratch):

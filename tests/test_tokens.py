@@ -21,9 +21,9 @@ def library(path):
     return Tokenizer.from_file(path)
 
 
-def fixed(ids):
+def fixed(ids, pad=49407):
     ids = [49406, *ids[:126], 49407]
-    return ids + [49407] * (128 - len(ids)), [1] * len(ids) + [0] * (128 - len(ids))
+    return ids + [pad] * (128 - len(ids)), [1] * len(ids) + [0] * (128 - len(ids))
 
 
 def test_whole_texts_equal_the_library(path, library):
@@ -43,10 +43,12 @@ def test_samples_equal_the_library(spark, sf001, library):
     found = Q.tokenize_fixed(spark, sf001).collect()
     assert len(found) == len(texts)
     for r in found:
-        assert (r.input_ids, r.attention_mask) == fixed(library.encode(texts[r.example_id], add_special_tokens=False).ids)
+        assert (r.input_ids, r.attention_mask) == fixed(library.encode(texts[r.example_id], add_special_tokens=False).ids, 0)
     samples = Q.encode_training_set(spark, sf001)
     labels = {r.example_id: (r.split, r.label_index) for r in Q.prepare_training_data(spark, sf001).collect()}
     assert {r.example_id: (r.split, r.label_index) for r in samples.collect()} == labels
+    assert all((r.input_ids, r.attention_mask) == fixed(library.encode(texts[r.example_id], add_special_tokens=False).ids)
+               for r in samples.collect())
     assert samples.columns == ["example_id", "split", "input_ids", "attention_mask", "label_index"]
 
 
