@@ -14,7 +14,7 @@ from postpulse.llm.queries import document_quality
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 300)
-    monkeypatch.setattr(topk, "BLOCK_QUERIES", 20)
+    monkeypatch.setattr(topk, "CUT_SAMPLE", 500)
     r = np.random.default_rng(1)
     vectors = r.normal(0, 0.1, (1200, 6)).astype(np.float32)
     vectors[100:400] = vectors[100]  # ties
@@ -28,16 +28,23 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     whole = np.floor(64 * vectors.astype(float)).astype(int)
     truth = {5100: [(1, 5101, 64 * 64 + 128 * 128)]}
     for q in range(0, 1200, 20):
-        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:20]
+        best = sorted((-int(s), i) for i, s in [*enumerate(whole @ whole[q]), (7, whole[7] @ whole[q])] if i != q)[:20]
         truth[q] = [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert {q: sorted(x) for q, x in found.items()} == truth
     assert topk.exact_top_k(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_large_components_stay_exact():
-    points = np.array([[2 ** 30 + i, 1] for i in range(50)], np.int64)
-    best, hits = topk.search(points[:1], np.array([0]), np.array([-np.inf]), points, np.arange(50), 3)
-    assert hits[0].tolist() == [49, 48, 47]
+def test_large_components_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 10)
+    rows = [(i % 40, [float(2 ** 30 + i), 1.0 - i % 3]) for i in range(50)] + [(90, [-float(2 ** 30), 2.0])]
+    found = topk.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 45 == 0, 4, scale=1)
+    truth = []
+    for n, (q, v) in enumerate(rows):
+        if q % 45 == 0:
+            scores = sorted((-sum(int(x) * int(y) for x, y in zip(v, w)), i) for m, (i, w) in enumerate(rows) if m != n)
+            truth += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:4])]
+    assert len(truth) == 12 and max(abs(t[3]) for t in truth) > 2 ** 60
+    assert sorted(map(tuple, found.collect())) == sorted(truth)
 
 
 def test_quality_on_held_out_labels(spark, data_root):
