@@ -39,9 +39,9 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _fit(features: DataFrame, labels: DataFrame, label_col: str) -> Column | None:
+def _fit(features: DataFrame, labels: DataFrame) -> Column | None:
     """Log odds of a good document as a column of the features; None unless both labels occur."""
-    known = (features.join(labels.where(F.col(label_col).isin(0, 1)).select("id", F.col(label_col).alias("label")), "id")
+    known = (features.join(labels.where("label in (0, 1)"), "id")
              .orderBy(F.xxhash64("id")).limit(FIT_ROWS))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known).select("features", "label").persist()
     try:
@@ -81,7 +81,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"),
         F.coalesce(F.col(section_col).cast("string"), F.lit("")).alias("section"),
         *text_features(F.col(text_col)), *carried), "text-features")
-    log_odds = _fit(features, labels.withColumnRenamed(id_col, "id"), label_col)
+    log_odds = _fit(features, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")))
     evidence = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-F.greatest(
         F.lit(-MOST_EVIDENCE), F.least(F.lit(MOST_EVIDENCE), log_odds))))
     scored = features.select("id", "site", "section", evidence.alias("evidence"), *carried)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import bpe, html_text, lexical, packing, pii, quality, radix_dedup, simhash, topk, url_filter
 from postpulse.llm.near_vectors import near_duplicate_vectors
+from postpulse.llm.store import stored_place
 from postpulse.llm.vector_codes import compress_vectors
 from postpulse.sources.tables import read_table
 
@@ -51,11 +52,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, which one of its exact copies stays."""
-    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
-    return radix_dedup.find_exact_copies(docs).select(
-        "doc_id", F.col("copy_keep").alias("keep_id"), F.col("copy_count").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("copy_keep")).alias("kept"),
+    """For every document, which one of its exact copies stays; of rows that repeat an id too, one."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.struct("doc_id", stored_place().alias("place")).alias("rank"))
+    return radix_dedup.find_exact_copies(docs, "rank").select(
+        "doc_id", F.col("copy_keep.doc_id").alias("keep_id"), F.col("copy_count").alias("group_size"),
+        (F.col("rank") == F.col("copy_keep")).alias("kept"),
         F.sha2(radix_dedup.fold_ascii(F.col("text")), 256).alias("text_sha256"))
 
 

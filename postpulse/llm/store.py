@@ -28,3 +28,8 @@ def broadcast_if_small(table: DataFrame, width: Column, limit: int = 32 << 20) -
     """
     size = table.agg(F.sum(width.cast("long"))).first()[0] or 0
     return F.broadcast(table) if size <= limit else table
+
+
+def stored_place() -> Column:
+    """The file and row in which each row of a stored table lies: a key where ids can be null or repeated."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))

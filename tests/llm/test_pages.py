@@ -135,6 +135,17 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.audit_copies(ours.limit(0), ours.limit(0)).count() == 0
 
 
+def test_audit_reports_a_lost_record_once(spark):
+    rows = [("f", i, f"record {i} ".encode() * 9) for i in range(50)]
+    schema = "file string, record_id long, record binary"
+    ours = spark.createDataFrame(rows, schema).repartition(3)
+    copy = [r for r in rows if r[1] != 10]
+    copy[30] = (*copy[30][:2], b"another length")
+    found = fixity.audit_copies(ours, spark.createDataFrame(copy, schema).repartition(2), 256).collect()
+    at = [sum(len(r[2]) for r in rows[:i]) for i in (10, 31)]
+    assert sorted((x.offset, x.damage) for x in found) == [(at[0], "missing"), (at[1], "changed")]
+
+
 def test_warc_record_has_its_length(spark):
     row = spark.createDataFrame([("http://a/", "é" * 3, 7), (None, None, None)], "url string, html string, id long")
     first, empty = (bytes(r[0]) for r in row.select(fixity.warc_record(F.col("url"), F.col("html"), F.col("id"))).collect())

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postpulse.llm import bpe, packing
 
@@ -102,3 +103,13 @@ def test_packed_documents_hold_every_token_once(spark, rank_file, reference):
         assert at <= 1024 and at & (at - 1) == 0
     assert sum(p.length for p in packed) == sum(len(reference.encode_ordinary(t or "")) + 1 for t in texts)
     assert packing.pack_documents(docs.limit(0), rank_file).count() == 0
+
+
+def test_packing_ids_equal_the_tokenizers_library(rank_file):
+    """Also for texts that hold the end token's name, which is ordinary text there."""
+    library = Tokenizer.from_file(rank_file.replace(".tiktoken", ".json"))
+    library.encode_special_tokens = True
+    words = packing.load_tokenizer(rank_file).words
+    texts = ["before<|endoftext|>after", *odd_texts(500)[4:]]
+    assert [np.frombuffer(words.encode(text), "<u4").tolist() for text in texts] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
