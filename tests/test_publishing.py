@@ -58,8 +58,7 @@ def test_refresh_publishes_rescores_and_settles(spark, sf0001, scratch):
 
     # A run that breaks off after the product table leaves the flags to the next one.
     with pytest.MonkeyPatch.context() as m:
-        write, calls = PM.upsert_rows, []
-        m.setattr(PM, "upsert_rows", lambda *a: calls.append(1) or (write(*a) if len(calls) == 1 else 1 / 0))
+        m.setattr(PM, "settle_flags", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             PM.refresh_product(spark, f"{scratch}/s", f"{scratch}/p", weights, NOW)
     assert stored("p", product) == sorted(want.values())
