@@ -138,7 +138,7 @@ def fit_term_weights(train: DataFrame, start: DataFrame, tasks: int | None = Non
         examples.select("example_id", "label", F.explode("terms").alias("term")).join(vocabulary, "term")
         .groupBy("example_id", "label").agg(F.sort_array(F.collect_list("place")).alias("places"))
         .withColumn("batch", F.pmod(F.xxhash64("example_id", F.lit(schedule.seed)), F.lit(batches)))
-        .repartition(tasks, "example_id"))
+        .repartition(tasks))
     sizes = dict(map(tuple, shares.groupBy("batch").count().collect()))
     trained = materialize(shares.select("batch", "label", "places").mapInArrow(
         _trainer(weights / UNIT, [sizes.get(b, 0) for b in range(batches)], schedule),
