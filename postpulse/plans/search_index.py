@@ -40,6 +40,7 @@ class SearchIndex:
 
         Posts are noted as indexed after their words are stored. A run that breaks off
         in between leaves entries that the next one writes again; searches take each once.
+        A word that most posts hold is written by several tasks.
         """
         spark = staging.sparkSession
         noted = read_or_empty(spark, f"{self.root}/posts", StructType.fromDDL("tweet_id long"))
@@ -47,7 +48,7 @@ class SearchIndex:
         count, mark = new.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("tweet_id")))).first()
         if count:
             words = new.select(F.explode(F.array_distinct(pieces(F.col("content")))).alias("piece"), "tweet_id")
-            insert_rows(self.table(spark), words.repartition(self.buckets, "piece"), ("index_batch", f"posts-{count}-{mark}"))
+            insert_rows(self.table(spark), words.hint("rebalance", "piece"), ("index_batch", f"posts-{count}-{mark}"))
             new.select("tweet_id").write.mode("append").parquet(f"{self.root}/posts")
         return count
 
