@@ -1,6 +1,7 @@
 """URL verdicts, main text and archive audits on small pages."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,32 @@ def test_comment_marks_in_scripts_and_attributes_cut_nothing(head):
     assert html_text.main_text(f"<head>{head}</head><article><p>One two three.</p><a title='cut > of") == "One two three."
 
 
+UNNAMED = f"""<body><div class=a><a href=/1>Home</a> <a href=/2>News</a></div><div class=b><p>Sign in</p><p>Help</p><p>Shop</p><p>Map</p></div>
+<div class=c><h1>Title</h1><p>Lead</p>{LONG * 4}<div><p>Short.</p></div>{LONG * 2}</div>
+<div class=d><p>Terms</p><p>Owners</p><p>Jobs</p><p>Press</p></div></body>"""
+
+
+def test_smoothed_ratios_choose_the_regions_of_a_page_without_telling_names(monkeypatch):
+    text = html_text.main_text(UNNAMED).split("\n\n")
+    assert text[:2] == ["Title", "Lead"] and "Short." in text and len(text) == 9
+    monkeypatch.setattr(html_text, "upper_cluster", lambda ratios: ratios > 0)
+    assert {"Sign in", "Press"} < set(html_text.main_text(UNNAMED).split("\n\n"))
+
+
+def test_a_page_with_an_empty_article_has_no_text():
+    assert html_text.main_text(AROUND.format('<div class="ad">Buy this now.</div><article></article>')) == ""
+
+
+@pytest.mark.parametrize("start", ["<section><p>word ", "<article><p>word ", "<div class=ad><span>word ", "<header><form><b>a "])
+def test_deeply_nested_pages_take_linear_time(start):
+    def seconds(depth):
+        began = time.process_time()
+        html_text.main_text(start * depth)
+        return time.process_time() - began
+
+    assert seconds(16_000) < 10 * max(seconds(4_000), 0.05)
+
+
 def test_main_text_of_odd_pages():
     assert [html_text.main_text(x) for x in (None, "", " \n", "<p></p>", "<nav>a</nav>")] == [""] * 5
     assert html_text.main_text("just text") == "just text"
