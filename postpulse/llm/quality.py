@@ -1,6 +1,7 @@
 """Keep or reject documents by their text and by what their site usually publishes.
 
-A classifier fitted on labelled documents gives the evidence of a text. Its mean
+A classifier fitted on labelled documents gives the evidence of a text from its
+words, which naive Bayes weighs, and from counts of its characters. Its mean
 over a site, and over each section of a site, is shrunk towards the level above
 by as much as the spread between sites warrants (empirical Bayes), so a site
 with few documents counts as an average one. Text and section together decide.
@@ -10,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from postpulse.llm.store import broadcast_if_small, stored
 
 FIT_ROWS = 20_000    # labelled documents that the classifier is fitted on at most
 MOST_EVIDENCE = 12.0  # log odds
+WORD_BUCKETS = 1 << 16
 FEATURES = ["symbols", "capitals", "letters_per_word", "different_words", "repeated_words", "log_words"]
 
 
@@ -39,18 +42,47 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _fit(features: DataFrame, labels: DataFrame) -> Column | None:
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """At most FIT_ROWS labelled documents, in two halves."""
+    chosen = (labels.where("label in (0, 1)").join(docs.select("id"), "id", "left_semi")
+              .orderBy(F.xxhash64("id")).limit(FIT_ROWS))
+    return (docs.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id")).limit(FIT_ROWS)
+            .withColumn("half", F.pmod(F.hash("id"), F.lit(2))))
+
+
+def _fit_words(known: DataFrame) -> list[NaiveBayesModel]:
+    """A naive Bayes model of each half; none unless both halves have both labels."""
+    if known.select("half", "label").distinct().count() < 4:
+        return []
+    return [NaiveBayes(featuresCol="hashed", rawPredictionCol=f"odds_{half}", probabilityCol="", predictionCol="")
+            .fit(known.where(F.col("half") == half)) for half in (0, 1)]
+
+
+def _with_word_odds(docs: DataFrame, models: list[NaiveBayesModel]) -> DataFrame:
+    """Add ``word_odds``: the log odds of a good document that an average word gives.
+
+    A document that a model was fitted on, as ``half`` tells, is judged by the other model.
+    """
+    if not models:
+        return docs.withColumn("word_odds", F.lit(0.0))
+    for model in models:
+        docs = model.transform(docs)
+    first, second = (vector_to_array(f"odds_{half}")[1] - vector_to_array(f"odds_{half}")[0] for half in (0, 1))
+    total = F.when(F.col("half") == 0, second).when(F.col("half") == 1, first).otherwise((first + second) / 2)
+    return docs.withColumn("word_odds", total / F.col("different_words") / F.expm1("log_words"))
+
+
+def _fit(known: DataFrame) -> Column | None:
     """Log odds of a good document as a column of the features; None unless both labels occur."""
-    known = (features.join(labels.where("label in (0, 1)"), "id")
-             .orderBy(F.xxhash64("id")).limit(FIT_ROWS))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known).select("features", "label").persist()
+    if known.select("label").distinct().count() < 2:
+        return None
+    names = [*FEATURES, "word_odds"]
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(known).select("features", "label").persist()
     try:
-        if rows.select("label").distinct().count() < 2:
-            return None
         model = LogisticRegression(regParam=1e-4, maxIter=100).fit(rows)
     finally:
         rows.unpersist()
-    return sum((F.col(name) * float(w) for name, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return sum((F.col(name) * float(w) for name, w in zip(names, model.coefficients)), F.lit(float(model.intercept)))
 
 
 def _strength(groups: DataFrame, prior: Column) -> float:
@@ -77,14 +109,23 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     text gives no evidence and everything is kept. ``labels`` has ``id_col``
     and ``label_col`` (1 good, 0 bad; others are ignored).
     """
-    features = stored(docs.select(
+    text = F.col(text_col)
+    rows = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_BUCKETS, binary=True).transform(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"),
         F.coalesce(F.col(section_col).cast("string"), F.lit("")).alias("section"),
-        *text_features(F.col(text_col)), *carried), "text-features")
-    log_odds = _fit(features, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")))
+        F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+").alias("words"), *text_features(text),
+        F.struct(F.lit(0), *carried).alias("carried")))
+    known = _sample(rows.select("id", "hashed", *FEATURES),
+                    labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))).persist()
+    try:
+        models = _fit_words(known)
+        log_odds = _fit(_with_word_odds(known, models))
+    finally:
+        known.unpersist()
     evidence = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-F.greatest(
         F.lit(-MOST_EVIDENCE), F.least(F.lit(MOST_EVIDENCE), log_odds))))
-    scored = features.select("id", "site", "section", evidence.alias("evidence"), *carried)
+    scored = stored(_with_word_odds(rows.withColumn("half", F.lit(None).cast("int")), models)
+                    .select("id", "site", "section", evidence.alias("evidence"), "carried"), "text-evidence")
 
     sections = stored(scored.groupBy("site", "section").agg(F.sum("evidence").alias("good"), F.count("*").alias("n")),
                       "sections")
@@ -106,4 +147,4 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             .withColumn("site_quality", site_quality).withColumn("section_quality", section_quality)
             .withColumn("quality", 1 / (1 + F.exp(-total)))
             .select(F.col("id").alias(id_col), "evidence", "site_quality", "section_quality", "quality",
-                    (F.col("quality") >= 0.5).alias("keep"), *carried))
+                    (F.col("quality") >= 0.5).alias("keep"), *[F.col(f"carried.`{c}`") for c in carried]))

@@ -82,6 +82,44 @@ def test_sparse_sites_count_as_average_and_odd_rows_get_a_verdict(spark):
     assert quality.judge_quality(docs.limit(0), labels).count() == 0
 
 
+def plain_posteriors(rows):
+    """Site and section quality of (id, site, section, evidence) rows, from their definition."""
+    def strength(groups):  # of (documents, mean, prior)
+        n = sum(g[0] for g in groups)
+        within = sum(g[0] * g[2] * (1 - g[2]) for g in groups) / n
+        chance = sum(g[2] * (1 - g[2]) for g in groups) / n
+        spread = sum(g[0] * (g[1] - g[2]) ** 2 for g in groups) / n
+        return min(1e6, max(1.0, within / max(spread - chance, 1e-9) - 1))
+
+    sites, sections = {}, {}
+    for _, site, section, evidence in rows:
+        sites.setdefault(site, []).append(evidence)
+        sections.setdefault((site, section), []).append(evidence)
+    overall = sum(r[3] for r in rows) / len(rows)
+    k = strength([(len(v), sum(v) / len(v), overall) for v in sites.values()])
+    prior = {site: (sum(v) + k * overall) / (len(v) + k) for site, v in sites.items()}
+    m = strength([(len(v), sum(v) / len(v), prior[site]) for (site, _), v in sections.items()])
+    found = {}
+    for i, site, section, own in rows:
+        site_quality = (sum(sites[site]) - own + k * overall) / (len(sites[site]) - 1 + k)
+        of_section = sections[site, section]
+        found[i] = site_quality, (sum(of_section) - own + m * site_quality) / (len(of_section) - 1 + m)
+    return found
+
+
+def test_words_alone_tell_good_from_bad_and_posteriors_follow_their_definition(spark):
+    r = random.Random(2)
+    common, good, bad = (["".join(r.choices("abcdefgh", k=5)) for _ in range(n)] for n in (200, 60, 60))
+    rows = [(i, " ".join(r.choices(common, k=30) + r.choices(bad if i % 4 == 0 else good, k=8)), f"s{r.randrange(9) * (i % 4 > 0)}",
+             r.choice("xyz")) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(800)], "doc_id long, quality int")
+    found = {x.doc_id: x for x in quality.judge_quality(docs, labels).collect()}
+    assert sum(found[i].keep == (i % 4 > 0) for i in range(800, 1200)) >= 390
+    truth = plain_posteriors([(i, site, section, found[i].evidence) for i, _, site, section in rows])
+    assert all((x.site_quality, x.section_quality) == pytest.approx(truth[i], rel=1e-6) for i, x in found.items())
+
+
 # Invented values in every form that the strict patterns take or refuse.
 TEXTS = ["", "mail a.b@c.example.com_x@d.org, @x.com a@b a@@b.com z@q.r.", "1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.255 1.2.3 12345.1.1.1.1",
          "4111 1111 1111 1111 and 4111-1111-1111-1112 then 411111111111 1111 0 0 0 0 0 0 0 0 0 0 0 0", "+1 (017) 555-7713. +12 +1-2-3-4-5-6-7-8-9- x +1(((9",
