@@ -3,8 +3,9 @@
 The classifier is a hashed bag of words with IDF weights and a multinomial
 logistic regression, fitted by MLlib's distributed L-BFGS. Warm starts use a
 softmax layer (a multilayer perceptron with no hidden layer) on fixed hashed
-features, because it accepts initial weights. Only model weights and a few
-metric values reach the driver.
+features, because it accepts initial weights. MLlib fits a perceptron on dense rows,
+which hold a number for every feature, so that layer is fitted on the features that
+each text has. Only model weights and a few metric values reach the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -24,6 +26,8 @@ from pyspark.sql.types import IntegerType
 from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
 from postpulse.functions.text import WORD_RUN
+from postpulse.operators.training import fit_lbfgs
+from postpulse.session import spread
 
 TOKEN_PATTERN = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 LR_FEATURES = 1 << 18
@@ -70,17 +74,22 @@ def continue_training(train: DataFrame, previous: PipelineModel | None, text_col
     """Fit a softmax layer on fixed hashed features, starting from the weights
     of ``previous`` when given (a model made by this function), else from
     a seeded random start."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label_col,
-                                         layers=[num_features, NUM_CLASSES], maxIter=max_iter,
-                                         seed=seed, solver="l-bfgs")
-    if previous is not None:
-        mlp.setInitialWeights(previous.stages[-1].weights)
-    pipe = Pipeline(stages=[*_features(text_col, num_features, idf=False, binary=True), mlp])
+    def layer(**settings) -> MultilayerPerceptronClassifier:
+        """Takes its weights as given, or seeded random ones, without steps of its own."""
+        return MultilayerPerceptronClassifier(featuresCol="features", labelCol=label_col, layers=[num_features, NUM_CLASSES],
+                                              maxIter=0, seed=seed, **settings)
+
     data = train.select(F.coalesce(F.col(text_col), F.lit("")).alias(text_col),
                         F.col(label_col).cast("double").alias(label_col))
-    model = pipe.fit(data)
-    history = list(model.stages[-1].summary().objectiveHistory)
-    return TrainResult(model, history[-1] if history else None, history)
+    features = Pipeline(stages=_features(text_col, num_features, idf=False, binary=True)).fit(data)
+    blank = train.sparkSession.range(1).select(F.lit("").alias(text_col), F.lit(0.0).alias(label_col))
+    start = previous.stages[-1].weights if previous is not None else layer().fit(features.transform(blank)).weights
+    # The layer's constants are the weights of one more feature, which every text has.
+    examples = spread(features.transform(data).select(label_col, "features")).rdd.map(
+        lambda row: (row[0], np.append(row[1].indices, num_features)))
+    weights, history = fit_lbfgs(examples, start.toArray().reshape(-1, NUM_CLASSES), max_iter)
+    fitted = layer(initialWeights=Vectors.dense(weights.ravel())).fit(features.transform(blank))
+    return TrainResult(PipelineModel([*features.stages, fitted]), history[-1], history)
 
 
 def class_logits(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:

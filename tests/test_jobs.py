@@ -2,6 +2,7 @@
 classifier beats the majority class, streams survive restarts."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -112,6 +113,26 @@ def test_warm_start_continues_from_previous_weights(spark, sf0001):
     assert warm.final_loss <= base.final_loss + 1e-9
 
 
+@pytest.fixture()
+def dense_rows(monkeypatch):
+    """Numbers of rows that MLlib's perceptron gets, which holds every feature of each."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier as Layer
+    counts, fit = [], Layer.fit
+    monkeypatch.setattr(Layer, "fit", lambda self, rows, *a: counts.append(rows.count()) or fit(self, rows, *a))
+    return counts
+
+
+def test_warm_start_keeps_no_dense_rows(spark, sf0001, dense_rows):
+    from postpulse.operators.models import continue_training
+    train = PM.labelled_examples(read_table(spark, sf0001, "training_examples")).where("split = 'train'")
+    result = continue_training(train, None, max_iter=5)
+    assert dense_rows and max(dense_rows) == 1
+    labels = continue_training(train.withColumn("text", F.lit("")), None)
+    shares = [r["count"] / train.count() for r in train.groupBy("label").count().collect()]
+    assert labels.final_loss == pytest.approx(-sum(p * math.log(p) for p in shares), abs=1e-4)
+    assert result.final_loss < result.loss_history[0]
+
+
 def test_predictions_do_not_depend_on_partitioning(spark, sf0001):
     from postpulse.operators.models import predict_batch
     model = PM.fit_on_train(read_table(spark, sf0001, "training_examples")).model
