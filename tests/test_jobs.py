@@ -133,6 +133,12 @@ def test_warm_start_keeps_no_dense_rows(spark, sf0001, dense_rows):
     assert result.final_loss < result.loss_history[0]
 
 
+def test_retraining_cycle_keeps_no_dense_rows(spark, sf0001, scratch, dense_rows):
+    tables = [read_table(spark, sf0001, name) for name in ("model_versions", "eval_scores", "training_examples")]
+    row = PM.model_cycle(spark, *tables, PM.ModelStore(scratch), retrain_threshold=1.1).summary.first()
+    assert row.retrain and row.new_accuracy is not None and max(dense_rows) == 1
+
+
 def test_predictions_do_not_depend_on_partitioning(spark, sf0001):
     from postpulse.operators.models import predict_batch
     model = PM.fit_on_train(read_table(spark, sf0001, "training_examples")).model
