@@ -27,7 +27,7 @@ from postpulse.functions.labels import label_name
 from postpulse.functions.probs import argmax
 from postpulse.functions.text import WORD_RUN
 from postpulse.operators.training import fit_lbfgs
-from postpulse.session import spread
+from postpulse.session import deal
 
 TOKEN_PATTERN = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 LR_FEATURES = 1 << 18
@@ -79,13 +79,13 @@ def continue_training(train: DataFrame, previous: PipelineModel | None, text_col
         return MultilayerPerceptronClassifier(featuresCol="features", labelCol=label_col, layers=[num_features, NUM_CLASSES],
                                               maxIter=0, seed=seed, **settings)
 
-    data = train.select(F.coalesce(F.col(text_col), F.lit("")).alias(text_col),
-                        F.col(label_col).cast("double").alias(label_col))
+    data = deal(train.select(F.coalesce(F.col(text_col), F.lit("")).alias(text_col),
+                             F.col(label_col).cast("double").alias(label_col)))
     features = Pipeline(stages=_features(text_col, num_features, idf=False, binary=True)).fit(data)
     blank = train.sparkSession.range(1).select(F.lit("").alias(text_col), F.lit(0.0).alias(label_col))
     start = previous.stages[-1].weights if previous is not None else layer().fit(features.transform(blank)).weights
     # The layer's constants are the weights of one more feature, which every text has.
-    examples = spread(features.transform(data).select(label_col, "features")).rdd.map(
+    examples = features.transform(data).select(label_col, "features").rdd.map(
         lambda row: (row[0], np.append(row[1].indices, num_features)))
     weights, history = fit_lbfgs(examples, start.toArray().reshape(-1, NUM_CLASSES), max_iter)
     fitted = layer(initialWeights=Vectors.dense(weights.ravel())).fit(features.transform(blank))

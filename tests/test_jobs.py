@@ -139,6 +139,26 @@ def test_retraining_cycle_keeps_no_dense_rows(spark, sf0001, scratch, dense_rows
     assert row.retrain and row.new_accuracy is not None and max(dense_rows) == 1
 
 
+def test_examples_in_one_row_group_train_in_all_tasks(spark, sf0001, scratch, monkeypatch):
+    from postpulse.operators import models
+    counts, fit = [], models.fit_lbfgs
+
+    def counted(examples, *args):
+        counts.extend(examples.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+        return fit(examples, *args)
+
+    monkeypatch.setattr(models, "fit_lbfgs", counted)
+    read_table(spark, sf0001, "training_examples").coalesce(1).write.parquet(f"{scratch}/examples")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")  # many splits, one with all rows
+    try:
+        train = PM.labelled_examples(spark.read.parquet(f"{scratch}/examples")).where("split = 'train'")
+        models.continue_training(train, None, max_iter=1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(counts) == train.count() and max(counts) <= 0.6 * sum(counts)
+
+
 def test_predictions_do_not_depend_on_partitioning(spark, sf0001):
     from postpulse.operators.models import predict_batch
     model = PM.fit_on_train(read_table(spark, sf0001, "training_examples")).model
